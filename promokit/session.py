@@ -46,12 +46,13 @@ def build_session(master: str | None = None, app: str = "promokit", **conf: str)
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage, keep streaming checkpoints or write intermediate
-    tables put them here. The setting must name storage every executor can
-    reach; the library never falls back to a machine-local folder.
+    Jobs that cut lineage, keep streaming checkpoints or write tables put
+    them here. Without ``spark.checkpoint.dir`` the session's table warehouse
+    (``spark.sql.warehouse.dir``) is used; both name storage the cluster
+    shares, and the library never picks a machine-local folder itself.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        raise RuntimeError("set spark.checkpoint.dir to shared storage")
     path = os.path.join(base, "promokit", *parts, uuid.uuid4().hex[:12])
     return path

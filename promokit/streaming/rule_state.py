@@ -1,0 +1,55 @@
+"""The promotion rule as per customer-day keyed state.
+
+State of a (customer_key, day) group: ``seen_a``, ``seen_b`` and
+``emitted``. It is created only once a watched SKU is seen (most groups
+never need any), survives across micro-batches, and is dropped by an
+event-time timeout at the end of the group's day. Within a micro-batch a
+group's rows are taken in arrival order, so for input fed in arrival order
+the output equals the batch rule wherever the micro-batches are cut.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+
+STATE_SCHEMA = "seen_a boolean, seen_b boolean, emitted boolean"
+
+
+def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str]):
+    """Build the keyed state function for ``applyInPandasWithState``.
+
+    Input rows carry ``has_a``, ``has_b``, ``expires_ms`` (end of the day in
+    epoch milliseconds), the ``order`` columns and the output ``columns``.
+    """
+    order = list(order)
+    columns = list(columns)
+
+    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="mergesort")
+        seen_a, seen_b, emitted = state.get if state.exists else (False, False, False)
+        a = rows["has_a"].astype(bool).cummax() | bool(seen_a)
+        b = rows["has_b"].astype(bool).cummax() | bool(seen_b)
+        done = a & b
+        if emit == "all":
+            out = rows[done]
+        else:
+            out = rows.iloc[0:0] if emitted else rows[done].head(1)
+        now_a, now_b = bool(a.iloc[-1]), bool(b.iloc[-1])
+        if now_a or now_b:
+            state.update((now_a, now_b, bool(emitted) or bool(done.any())))
+            expiry = int(rows["expires_ms"].iloc[0])
+            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+        yield out[columns]
+
+    return step
+
+
+# Ship this module's code with the state function, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
