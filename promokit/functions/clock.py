@@ -39,6 +39,13 @@ def day_end(day: Column, tz: str | Column = "UTC") -> Column:
     return day_start(F.date_add(day, 1), tz)
 
 
+def _created_local(text: Column) -> Column:
+    """The written wall-clock time of a created_at text (fraction cut to microseconds)."""
+    base = F.regexp_extract(text, CREATED_AT, 1)
+    frac = F.rpad(F.substring(F.regexp_extract(text, CREATED_AT, 2), 1, 6), 6, "0")
+    return F.try_to_timestamp(F.concat(base, F.lit("."), frac), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+
+
 def created_offset_minutes(text: Column) -> Column:
     """Written UTC offset of a created_at text in minutes (east positive); null if unreadable."""
     z = F.regexp_extract(text, CREATED_AT, 3)
@@ -46,7 +53,7 @@ def created_offset_minutes(text: Column) -> Column:
     hh = F.regexp_extract(text, CREATED_AT, 5)
     mm = F.regexp_extract(text, CREATED_AT, 6)
     minutes = F.when(z == "Z", F.lit(0)).otherwise(sign * (hh.cast("int") * 60 + mm.cast("int")))
-    return F.when(text.rlike(CREATED_AT), minutes)
+    return F.when(text.rlike(CREATED_AT) & _created_local(text).isNotNull(), minutes)
 
 
 def created_instant(text: Column) -> Column:
@@ -54,9 +61,7 @@ def created_instant(text: Column) -> Column:
 
     Fractions beyond microseconds are truncated.
     """
-    base = F.regexp_extract(text, CREATED_AT, 1)
-    frac = F.rpad(F.substring(F.regexp_extract(text, CREATED_AT, 2), 1, 6), 6, "0")
-    local = F.try_to_timestamp(F.concat(base, F.lit("."), frac), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    local = _created_local(text)
     offset = created_offset_minutes(text)
     shifted = F.timestamp_micros(F.unix_micros(local) - offset.cast("long") * F.lit(60_000_000))
     return F.when(text.rlike(CREATED_AT) & local.isNotNull(), shifted)

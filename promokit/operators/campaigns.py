@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from promokit.functions import clock
 from promokit.operators.orders import ARRIVAL
-from promokit.operators.rule import position
-from promokit.operators.sizing import broadcast_if_small
+from promokit.operators.rule import one_per_group, position
 
 GROUP = ("campaign_id", "customer_key", "day")
 
@@ -35,14 +34,16 @@ def watched_skus(campaigns: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def campaign_hits(orders: DataFrame, campaigns: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Qualifying (campaign, order) rows with ``campaign_id`` and the campaign's local ``day``.
 
     ``orders`` holds accepted keyed orders with ``skus`` and the arrival
     columns; ``campaigns`` holds campaign_id, sku_a, sku_b, time_zone and
-    emit_mode ('all' or 'first').
+    emit_mode ('all' or 'first'). The campaigns table is a parameter table:
+    the planner broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    watch = broadcast_if_small(watched_skus(campaigns), max_broadcast_rows)
+    watch = watched_skus(campaigns)
     pos = position(ARRIVAL)
     held = (orders.select("customer_key", *ARRIVAL, F.explode(F.array_distinct("skus")).alias("sku"))
             .join(watch, "sku"))
@@ -54,15 +55,14 @@ def campaign_hits(orders: DataFrame, campaigns: DataFrame, max_broadcast_rows: i
         *GROUP, F.greatest("first_a", "first_b").alias("qualify_at"),
         clock.day_start(F.col("day"), F.col("time_zone")).alias("day_start"),
         clock.day_end(F.col("day"), F.col("time_zone")).alias("day_end"))
-    modes = broadcast_if_small(campaigns.select("campaign_id", "emit_mode"), max_broadcast_rows)
-    done = done.join(modes, "campaign_id")
+    done = done.join(campaigns.select("campaign_id", "emit_mode"), "campaign_id")
     last_instant = F.col("day_end") - F.expr("INTERVAL 1 MICROSECOND")
     done = done.withColumn("utc_day", F.explode(F.sequence(F.to_date("day_start"), F.to_date(last_instant))))
     probe = orders.withColumn("utc_day", F.to_date("record_ts"))
     joined = probe.join(done, ["customer_key", "utc_day"])
     inside = (F.col("record_ts") >= F.col("day_start")) & (F.col("record_ts") < F.col("day_end"))
     all_rows = joined.where(inside & (F.col("emit_mode") == "all") & (pos >= F.col("qualify_at")))
-    first_rows = (joined.where(inside & (F.col("emit_mode") == "first") & (pos == F.col("qualify_at")))
-                  .dropDuplicates(list(GROUP)))
+    first_rows = one_per_group(
+        joined.where(inside & (F.col("emit_mode") == "first") & (pos == F.col("qualify_at"))), GROUP)
     cols = [c for c in joined.columns if c not in ("utc_day", "qualify_at", "day_start", "day_end", "emit_mode")]
     return all_rows.select(*cols).unionByName(first_rows.select(*cols))

@@ -73,10 +73,17 @@ def qualifying(orders: DataFrame, emit: str = "all", group: Sequence[str] = GROU
     if emit == "all":
         out = joined.where(pos >= F.col("qualify_at"))
     else:
-        out = joined.where(pos == F.col("qualify_at")).dropDuplicates(list(group))
+        out = one_per_group(joined.where(pos == F.col("qualify_at")), group)
     return out.drop("qualify_at")
 
 
+def one_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per group from groups whose rows are identical copies."""
+    others = [c for c in rows.columns if c not in group]
+    picked = rows.groupBy(*group).agg(F.any_value(F.struct(*others)).alias("_row"))
+    return picked.select(*group, "_row.*").select(*rows.columns)
+
+
 def running_flags(orders: DataFrame, group: Sequence[str] = GROUP, order: Sequence[str] = ARRIVAL,
                   has_a: str = "has_a", has_b: str = "has_b") -> DataFrame:
     """Every order with ``seen_a`` / ``seen_b``: A / B seen so far in its group (never null)."""

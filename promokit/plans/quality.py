@@ -20,6 +20,15 @@ def positions(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(POSITION)
 
 
+# Reference SQL (DuckDB dialect, table order_topic): one row per topic position with its copies.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT any_value(topic) AS topic, topic_partition, record_offset, any_value(record_ts) AS record_ts,
+       any_value(record_key) AS record_key, any_value(record_value) AS record_value, count(*) AS copies
+FROM order_topic
+GROUP BY topic_partition, record_offset
+"""
+
+
 def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per topic position with the number of delivered copies."""
     t = read_order_topic(spark, base_dir)
@@ -29,6 +38,24 @@ def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(*TOPIC_COLUMNS, "copies")
 
 
+# Reference SQL: positions repeating an earlier position's value bytes, with the original.
+RESENT_ORDERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT topic_partition, record_offset, record_ts, record_value
+  FROM order_topic WHERE record_value IS NOT NULL),
+r AS (
+  SELECT *, first_value(topic_partition) OVER w AS original_partition,
+         first_value(record_offset) OVER w AS original_offset,
+         first_value(record_ts) OVER w AS original_ts, row_number() OVER w AS rn
+  FROM p
+  WINDOW w AS (PARTITION BY record_value ORDER BY record_ts, record_offset, topic_partition
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic_partition, record_offset, record_ts, original_partition, original_offset, original_ts,
+       (epoch_us(record_ts) - epoch_us(original_ts)) / 1e6 AS delay_seconds
+FROM r WHERE rn > 1
+"""
+
+
 def resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions whose value bytes repeat an earlier position's (the producer re-sent the order).
 
@@ -47,6 +74,18 @@ def resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
                     clock.seconds_between(F.col("record_ts"), F.col("orig.record_ts")).alias("delay_seconds")))
 
 
+# Reference SQL: positions whose time runs behind the previous position of their partition.
+OUT_OF_ORDER_RECORDS_SQL = """
+WITH p AS (SELECT DISTINCT topic_partition, record_offset, record_ts FROM order_topic),
+l AS (
+  SELECT *, lag(record_offset) OVER w AS prev_offset, lag(record_ts) OVER w AS prev_ts
+  FROM p WINDOW w AS (PARTITION BY topic_partition ORDER BY record_offset))
+SELECT topic_partition, record_offset, record_ts, prev_offset, prev_ts,
+       (epoch_us(prev_ts) - epoch_us(record_ts)) / 1e6 AS behind_seconds
+FROM l WHERE record_ts < prev_ts
+"""
+
+
 def out_of_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions whose record time is earlier than the previous position's in the same partition."""
     p = positions(read_order_topic(spark, base_dir)).select(*POSITION, "record_ts")
@@ -67,6 +106,21 @@ def key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(F.col("record_key").isNull(), "null_key").otherwise("different").alias("kind")))
 
 
+# Reference SQL: per partition, records, null keys, distinct keys and the largest key's share.
+PARTITION_SKEW_SQL = """
+WITH per_key AS (
+  SELECT topic_partition, record_key, count(*) AS n FROM order_topic GROUP BY topic_partition, record_key)
+SELECT topic_partition,
+       CAST(sum(n) AS BIGINT) AS records,
+       CAST(coalesce(sum(n) FILTER (WHERE record_key IS NULL), 0) AS BIGINT) AS null_keys,
+       count(*) FILTER (WHERE record_key IS NOT NULL) AS distinct_keys,
+       CAST(coalesce(max(n) FILTER (WHERE record_key IS NOT NULL), 0) AS BIGINT) AS top_key_records,
+       CAST(coalesce(max(n) FILTER (WHERE record_key IS NOT NULL), 0) AS DOUBLE) / sum(n) AS top_key_share
+FROM per_key
+GROUP BY topic_partition
+"""
+
+
 def partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: records, null keys, distinct keys and the largest key's share."""
     t = read_order_topic(spark, base_dir)

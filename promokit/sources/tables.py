@@ -41,6 +41,13 @@ CAMPAIGN_SCHEMA = T.StructType([
     T.StructField("emit_mode", T.StringType()),
 ])
 
+# Columns that identify a stored row; spreading by them is deterministic across retries.
+SPREAD_KEYS = {
+    "order_topic": ("topic_partition", "record_offset"),
+    "order_topic_gz": ("topic_partition", "record_offset"),
+    "order_archive": ("path", "line_no"),
+}
+
 SCHEMAS = {
     "order_topic": TOPIC_SCHEMA,
     "order_topic_gz": TOPIC_SCHEMA,
@@ -54,10 +61,27 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
+
+    Decoding and parsing payloads is CPU work per row; a table stored as a
+    few large row groups would otherwise decode in a few tasks. A scan that
+    already has enough splits is returned unchanged, so large inputs never
+    pay for the extra exchange. Plans that read the table twice reuse the
+    one exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one feed table with its declared schema."""
+    """Read one feed table with its declared schema (small scans spread over the cores)."""
     configure(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, keys) if keys else df
 
 
 def read_order_topic(spark: SparkSession, base_dir: str) -> DataFrame:
