@@ -19,11 +19,14 @@ from pyspark import cloudpickle
 STATE_SCHEMA = "seen_a boolean, seen_b boolean, emitted boolean"
 
 
-def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str]):
+def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str], timeout: str = "event"):
     """Build the keyed state function for ``applyInPandasWithState``.
 
     Input rows carry ``has_a``, ``has_b``, ``expires_ms`` (end of the day in
     epoch milliseconds), the ``order`` columns and the output ``columns``.
+    With ``timeout='event'`` state ends when the watermark passes the day's
+    end; with ``'processing'`` rows also carry ``now_ms`` (the batch's clock)
+    and state ends after the processing time left in the day.
     """
     order = list(order)
     columns = list(columns)
@@ -45,7 +48,10 @@ def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str]):
         if now_a or now_b:
             state.update((now_a, now_b, bool(emitted) or bool(done.any())))
             expiry = int(rows["expires_ms"].iloc[0])
-            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+            if timeout == "event":
+                state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+            else:
+                state.setTimeoutDuration(max(expiry - int(rows["now_ms"].iloc[0]), 1))
         yield out[columns]
 
     return step
