@@ -20,7 +20,7 @@ def positions(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(POSITION)
 
 
-# Reference SQL (DuckDB dialect, table order_topic): one row per topic position with its copies.
+# Expected-result SQL (DuckDB dialect, table order_topic): one row per topic position with its copies.
 DEDUPE_REDELIVERIES_SQL = """
 SELECT any_value(topic) AS topic, topic_partition, record_offset, any_value(record_ts) AS record_ts,
        any_value(record_key) AS record_key, any_value(record_value) AS record_value, count(*) AS copies
@@ -38,7 +38,7 @@ def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(*TOPIC_COLUMNS, "copies")
 
 
-# Reference SQL: positions repeating an earlier position's value bytes, with the original.
+# Expected-result SQL: positions repeating an earlier position's value bytes, with the original.
 RESENT_ORDERS_SQL = """
 WITH p AS (
   SELECT DISTINCT topic_partition, record_offset, record_ts, record_value
@@ -74,7 +74,7 @@ def resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
                     clock.seconds_between(F.col("record_ts"), F.col("orig.record_ts")).alias("delay_seconds")))
 
 
-# Reference SQL: positions whose time runs behind the previous position of their partition.
+# Expected-result SQL: positions whose time runs behind the previous position of their partition.
 OUT_OF_ORDER_RECORDS_SQL = """
 WITH p AS (SELECT DISTINCT topic_partition, record_offset, record_ts FROM order_topic),
 l AS (
@@ -106,7 +106,7 @@ def key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(F.col("record_key").isNull(), "null_key").otherwise("different").alias("kind")))
 
 
-# Reference SQL: per partition, records, null keys, distinct keys and the largest key's share.
+# Expected-result SQL: per partition, records, null keys, distinct keys and the largest key's share.
 PARTITION_SKEW_SQL = """
 WITH per_key AS (
   SELECT topic_partition, record_key, count(*) AS n FROM order_topic GROUP BY topic_partition, record_key)

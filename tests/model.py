@@ -1,4 +1,4 @@
-"""A plain sequential model of the promotion rule, used as the reference in tests."""
+"""A plain sequential model of the promotion rule, used as the expected result in tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Query functions over the small and odd tables: reference SQL and cross-checks."""
+"""Query functions over the small and odd tables: expected-result SQL and cross-checks."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def normalize(rows):
 
 @pytest.mark.parametrize("name", sorted(SQL_CHECKS))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_against_reference_sql(spark, data_dir, name, scale):
+def test_against_expected_sql(spark, data_dir, name, scale):
     fn, sql = SQL_CHECKS[name]
     base = f"{data_dir}/{scale}"
     got = normalize(tuple(r) for r in fn(spark, base).collect())
