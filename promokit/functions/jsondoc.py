@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Leading white space allowed before a JSON value, then the start of an object.
 OBJECT_START = r"\A[ \t\n\r]*\{"
+# Text starting with a complete scalar JSON value: a number (at least its integer part) or a literal.
+SCALAR_START = r"\A[ \t\n\r]*(-?[0-9]|true|false|null)"
 # Integers too long for a 64-bit value come back as scale-0 decimals.
 BIG_INTEGER_TYPE = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
@@ -34,6 +36,16 @@ def is_object_text(payload: Column) -> Column:
     return payload.rlike(OBJECT_START)
 
 
+def starts_with_scalar(payload: Column) -> Column:
+    """True when the text starts with a complete number or literal.
+
+    The parser wants white space or a separator after a top-level number or
+    literal (``6:24`` or ``truex`` fail), yet such text still starts with one
+    complete JSON value, which is not an object.
+    """
+    return payload.rlike(SCALAR_START)
+
+
 def json_path(path: str | Sequence[str]) -> str:
     """Variant path of a member-name sequence (or a dotted string)."""
     steps = path.split(".") if isinstance(path, str) else list(path)

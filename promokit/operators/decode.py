@@ -48,7 +48,7 @@ def classify_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     text = F.col(payload)
     reason = F.coalesce(
         F.col("reason"),
-        F.when(text.isNotNull() & F.col("doc").isNull(), "bad_json")
+        F.when(text.isNotNull() & F.col("doc").isNull() & ~jsondoc.starts_with_scalar(text), "bad_json")
         .when(text.isNotNull() & ~jsondoc.is_object_text(text), "not_object"),
     )
     return parsed.withColumn("reason", reason)

@@ -37,13 +37,14 @@ def test_reasons(spark):
     values = {
         0: None, 1: b"not base64!", 2: b64('{"a":1'), 3: b64("{'a':1}"), 4: b64("[1,2]"), 5: b64(""),
         6: b64('{"a":1} {"b":2}'), 7: b64('  \n{"a":1} trailing'), 8: b64("null"), 9: b64('{"a":NaN}'),
-        10: b64('"text"'), 11: b64('{"a":01}'), 12: b'{"a":1}',
+        10: b64('"text"'), 11: b64('{"a":01}'), 12: b'{"a":1}', 13: b64('6:24:53Z"'), 14: b64("truex"),
+        15: b64("-x"), 16: b64('"a\\qb"'),
     }
     topic = topic_rows(spark, [(0, k, ts(1), v) for k, v in values.items()])
     got = {r.record_offset: r.reason for r in decode.decode_records(topic).collect()}
     assert got == {0: "null_value", 1: "bad_base64", 2: "bad_json", 3: "bad_json", 4: "not_object", 5: "bad_json",
                    6: None, 7: None, 8: "not_object", 9: "bad_json", 10: "not_object", 11: "bad_json",
-                   12: "bad_base64"}
+                   12: "bad_base64", 13: "not_object", 14: "not_object", 15: "bad_json", 16: "bad_json"}
 
 
 def test_unpadded_and_invalid_utf8_decode(spark):
