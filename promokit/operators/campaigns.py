@@ -34,6 +34,13 @@ def watched_skus(campaigns: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def watched_orders(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """(campaign, order) rows for orders holding a SKU the campaign watches, with the local ``day``."""
+    held = (orders.select("customer_key", *ARRIVAL, F.explode(F.array_distinct("skus")).alias("sku"))
+            .join(watched_skus(campaigns), "sku"))
+    return held.withColumn("day", clock.local_day(F.col("record_ts"), F.col("time_zone")))
+
+
 def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Qualifying (campaign, order) rows with ``campaign_id`` and the campaign's local ``day``.
 
@@ -43,12 +50,8 @@ def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     the planner broadcasts it when its measured size is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    watch = watched_skus(campaigns)
     pos = position(ARRIVAL)
-    held = (orders.select("customer_key", *ARRIVAL, F.explode(F.array_distinct("skus")).alias("sku"))
-            .join(watch, "sku"))
-    held = held.withColumn("day", clock.local_day(F.col("record_ts"), F.col("time_zone")))
-    firsts = held.groupBy(*GROUP, "time_zone").agg(
+    firsts = watched_orders(orders, campaigns).groupBy(*GROUP, "time_zone").agg(
         F.min(F.when(F.col("is_a"), pos)).alias("first_a"),
         F.min(F.when(F.col("is_b"), pos)).alias("first_b"))
     done = firsts.where(F.col("first_a").isNotNull() & F.col("first_b").isNotNull()).select(

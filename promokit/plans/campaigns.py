@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promokit.operators import orders as ops
-from promokit.operators.campaigns import campaign_hits
+from promokit.operators.campaigns import campaign_hits, watched_orders
 from promokit.sources.tables import read_campaigns, read_order_topic
 
 
@@ -36,3 +36,19 @@ def campaign_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return (hits.groupBy("topic_partition", "record_offset")
             .agg(F.count(F.lit(1)).alias("campaigns"), F.array_sort(F.collect_list("campaign_id")).alias("campaign_ids"))
             .where(F.col("campaigns") >= 2))
+
+
+def campaign_pair_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign and local day: customer-days that bought only A, only B, or both watched SKUs.
+
+    Shows, for every campaign at once, how close customers come to the pair;
+    customer-days without any watched SKU are not counted.
+    """
+    orders = ops.with_skus(ops.topic_orders(read_order_topic(spark, base_dir)))
+    held = watched_orders(orders, read_campaigns(spark, base_dir))
+    groups = held.groupBy("campaign_id", "customer_key", "day").agg(
+        F.bool_or("is_a").alias("a"), F.bool_or("is_b").alias("b"))
+    return groups.groupBy("campaign_id", "day").agg(
+        F.count_if(F.col("a") & ~F.col("b")).alias("a_only"),
+        F.count_if(F.col("b") & ~F.col("a")).alias("b_only"),
+        F.count_if(F.col("a") & F.col("b")).alias("both"))

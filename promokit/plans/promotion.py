@@ -157,3 +157,17 @@ def promo_clock_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return (both.groupBy("customer_key", "day")
             .agg(F.count(F.lit(1)).alias("n"), F.first("clock").alias("clock"))
             .where(F.col("n") == 1).drop("n"))
+
+
+def repeat_qualifiers(spark: SparkSession, base_dir: str, min_days: int = 2) -> DataFrame:
+    """Customer keys that qualify for the 542 / 723 promotion on at least ``min_days`` UTC days.
+
+    A customer completing the pair day after day may be gaming the
+    promotion; ``days`` and ``orders`` show how often and how much.
+    """
+    hits = promotion(read_order_topic(spark, base_dir))
+    per_day = hits.groupBy("customer_key", "day").agg(F.count(F.lit(1)).alias("n"))
+    return (per_day.groupBy("customer_key")
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("n").alias("orders"),
+                 F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .where(F.col("days") >= min_days))

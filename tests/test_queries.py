@@ -97,3 +97,14 @@ def test_single_path_laws(spark, data_dir):
     assert obj.count() > 0
     top = analytics.approx_top_skus(spark, base).collect()
     assert all(r.lines_est > 0 for r in top)
+
+
+def test_campaign_funnel_matches_single_funnel(spark, data_dir):
+    base = f"{data_dir}/odd"
+    one = campaigns.campaign_pair_funnel(spark, base).where(F.col("campaign_id") == 1).select("day", "a_only", "b_only", "both")
+    single = promotion.pair_funnel(spark, base).where((F.col("a_only") + F.col("b_only") + F.col("both")) > 0)
+    assert one.exceptAll(single.select("day", "a_only", "b_only", "both")).count() == 0
+    assert single.select("day", "a_only", "b_only", "both").exceptAll(one).count() == 0
+    repeat = promotion.repeat_qualifiers(spark, base)
+    assert repeat.where(F.col("days") < 2).count() == 0
+    assert repeat.agg(F.sum("orders")).first()[0] <= promotion.promo_orders(spark, base).count()
