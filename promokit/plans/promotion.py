@@ -63,10 +63,21 @@ def promo_missing_key_reject(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotion(read_order_topic(spark, base_dir), missing_key="reject")
 
 
+def exactly_once(topic: DataFrame, **rule_args) -> DataFrame:
+    """The rule with each topic position decided once.
+
+    Copies at one position are identical, so they never change a group's
+    flags; deciding on all rows and keeping one row per position gives the
+    same result as collapsing copies first, while the shuffle moves only the
+    qualifying positions instead of every raw record.
+    """
+    hits = promotion(topic, **rule_args).select("topic_partition", "record_offset", "record_ts", "customer_key", "day")
+    return hits.dropDuplicates(["topic_partition", "record_offset"])
+
+
 def promo_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rule with each topic position decided once: redeliveries collapse first."""
-    topic = read_order_topic(spark, base_dir).dropDuplicates(["topic_partition", "record_offset"])
-    return promotion(topic).select("topic_partition", "record_offset", "record_ts", "customer_key", "day")
+    """The rule with each topic position decided once, so redeliveries count once."""
+    return exactly_once(read_order_topic(spark, base_dir))
 
 
 def running_flags(spark: SparkSession, base_dir: str) -> DataFrame:

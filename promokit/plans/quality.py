@@ -15,9 +15,13 @@ POSITION = ["topic_partition", "record_offset"]
 TOPIC_COLUMNS = ["topic", "topic_partition", "record_offset", "record_ts", "record_key", "record_value"]
 
 
-def positions(topic: DataFrame) -> DataFrame:
-    """One row per topic position; rows sharing a position are identical copies."""
-    return topic.dropDuplicates(POSITION)
+def positions(rows: DataFrame) -> DataFrame:
+    """One row per topic position; rows sharing a position are identical copies.
+
+    Apply it to narrow per-row results rather than to raw records: the copies
+    give identical results, and the shuffle then moves only those columns.
+    """
+    return rows.dropDuplicates(POSITION)
 
 
 # Expected-result SQL (DuckDB dialect, table order_topic): one row per topic position with its copies.
@@ -62,8 +66,8 @@ def resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     Values are grouped by their SHA-256 digest, so the shuffles move 32-byte
     digests instead of whole payloads.
     """
-    p = (positions(read_order_topic(spark, base_dir)).where(F.col("record_value").isNotNull())
-         .select(*POSITION, "record_ts", F.unhex(F.sha2(F.col("record_value"), 256)).alias("digest")))
+    t = read_order_topic(spark, base_dir).where(F.col("record_value").isNotNull())
+    p = positions(t.select(*POSITION, "record_ts", F.unhex(F.sha2(F.col("record_value"), 256)).alias("digest")))
     pos = F.struct("record_ts", "record_offset", "topic_partition")
     first = p.groupBy("digest").agg(F.min(pos).alias("orig"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return (p.join(first, "digest").where(pos != F.col("orig"))
@@ -88,7 +92,7 @@ FROM l WHERE record_ts < prev_ts
 
 def out_of_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions whose record time is earlier than the previous position's in the same partition."""
-    p = positions(read_order_topic(spark, base_dir)).select(*POSITION, "record_ts")
+    p = positions(read_order_topic(spark, base_dir).select(*POSITION, "record_ts"))
     prev = previous_row(p, ["topic_partition"], "record_offset", ["record_ts"])
     return (prev.where(F.col("record_ts") < F.col("prev_record_ts"))
             .select(*POSITION, "record_ts",
@@ -99,11 +103,11 @@ def out_of_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted orders whose producer key is null or differs from the payload's customer key."""
-    o = ops.topic_orders(positions(read_order_topic(spark, base_dir)))
+    o = ops.topic_orders(read_order_topic(spark, base_dir))
     text = codec.utf8_text(F.col("record_key"))
-    return (o.where(F.col("record_key").isNull() | (text != F.col("customer_key")))
-            .select(*POSITION, text.alias("record_key_text"), "customer_key",
-                    F.when(F.col("record_key").isNull(), "null_key").otherwise("different").alias("kind")))
+    return positions(o.where(F.col("record_key").isNull() | (text != F.col("customer_key")))
+                     .select(*POSITION, text.alias("record_key_text"), "customer_key",
+                             F.when(F.col("record_key").isNull(), "null_key").otherwise("different").alias("kind")))
 
 
 # Expected-result SQL: per partition, records, null keys, distinct keys and the largest key's share.
@@ -192,9 +196,10 @@ def payload_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_number_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order numbers carried by at least two different payload texts."""
-    o = ops.topic_orders(positions(read_order_topic(spark, base_dir)))
-    o = o.select(jsondoc.string_member(F.col("doc"), "order_number").alias("order_number"),
-                 F.sha2(F.col("payload"), 256).alias("digest"), "customer_key").where(F.col("order_number").isNotNull())
+    o = ops.topic_orders(read_order_topic(spark, base_dir))
+    o = positions(o.select(*POSITION, jsondoc.string_member(F.col("doc"), "order_number").alias("order_number"),
+                           F.sha2(F.col("payload"), 256).alias("digest"), "customer_key")
+                  .where(F.col("order_number").isNotNull()))
     return (o.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("digest").alias("payloads"),
@@ -217,18 +222,18 @@ def customer_key_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def invalid_utf8_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions whose decoded bytes are not valid UTF-8, with the number of bad sequences."""
-    t = positions(read_order_topic(spark, base_dir))
+    t = read_order_topic(spark, base_dir)
     d = decode.decode_records(t).where(F.col("reason").isNull() | F.col("reason").isin("bad_json", "not_object"))
     raw = codec.base64_bytes(codec.as_text(F.col("record_value")))
     bad = codec.invalid_utf8_sequences(raw)
-    return (d.select(*POSITION, bad.alias("bad_sequences"), F.col("reason").isNull().alias("accepted"))
-            .where(F.col("bad_sequences") > 0))
+    return positions(d.select(*POSITION, bad.alias("bad_sequences"), F.col("reason").isNull().alias("accepted"))
+                     .where(F.col("bad_sequences") > 0))
 
 
 def created_positions(topic: DataFrame) -> DataFrame:
-    """Accepted orders at distinct positions with a readable creation instant."""
-    o = ops.with_created(decode.accepted(decode.decode_records(positions(topic))))
-    return o.where(F.col("created_ts").isNotNull())
+    """Accepted orders at distinct positions with a readable creation instant (narrow columns)."""
+    o = ops.with_created(decode.accepted(decode.decode_records(topic)))
+    return positions(o.where(F.col("created_ts").isNotNull()).select(*POSITION, "record_ts", "created_ts"))
 
 
 def late_orders(spark: SparkSession, base_dir: str, min_lag_seconds: float = 3600.0) -> DataFrame:
@@ -251,6 +256,6 @@ def event_vs_arrival_day(spark: SparkSession, base_dir: str, tz: str = "Australi
 
 def repeated_member_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Objects, at any depth, that repeat a member name, per accepted position."""
-    o = decode.accepted(decode.decode_records(positions(read_order_topic(spark, base_dir))))
+    o = decode.accepted(decode.decode_records(read_order_topic(spark, base_dir)))
     r = o.select(*POSITION, F.explode(exact.repeated_member_names(F.col("payload"))).alias("r"))
-    return r.select(*POSITION, "r.path", "r.name", "r.occurrences")
+    return r.select(*POSITION, "r.path", "r.name", "r.occurrences").dropDuplicates(POSITION + ["path", "name"])
