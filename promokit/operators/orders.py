@@ -51,9 +51,14 @@ def with_created(orders: DataFrame, doc: str = "doc") -> DataFrame:
     })
 
 
+def accepted_orders(records: DataFrame, value: str = "record_value") -> DataFrame:
+    """Records that became a JSON order object, with ``payload`` and the parsed ``doc``."""
+    return decode.accepted(decode.decode_records(records, value))
+
+
 def topic_orders(topic: DataFrame) -> DataFrame:
     """Accepted orders of a topic with their key: the common input of the order queries."""
-    return with_customer_key(decode.accepted(decode.decode_records(topic)))
+    return with_customer_key(accepted_orders(topic))
 
 
 def rule_input(topic: DataFrame, sku_a: str, sku_b: str, tz: str = "UTC") -> DataFrame:

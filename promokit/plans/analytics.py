@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promokit.functions import clock, jsondoc
-from promokit.operators import decode
 from promokit.operators import orders as ops
 from promokit.plans import promotion
 from promokit.plans.quality import keyed_days, payload_sizes
@@ -21,7 +20,7 @@ QUANTILE_ACCURACY = 10_000
 def sku_lines(topic: DataFrame) -> DataFrame:
     """One row per object product element with a SKU: UTC day, sku, quantity, and whether the
     element is the first with that SKU in its order (to count each order row once)."""
-    o = decode.accepted(decode.decode_records(topic))
+    o = ops.accepted_orders(topic)
     o = o.select("record_ts", F.transform(jsondoc.products(F.col("doc")), jsondoc.sku_text).alias("skus"),
                  jsondoc.products(F.col("doc")).alias("p"))
     e = o.select("record_ts", "skus", F.posexplode("p").alias("pos", "e"))
@@ -87,7 +86,7 @@ def approx_daily_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct order numbers per UTC day (HyperLogLog++)."""
-    o = ops.with_day(decode.accepted(decode.decode_records(read_order_topic(spark, base_dir))))
+    o = ops.with_day(ops.accepted_orders(read_order_topic(spark, base_dir)))
     num = jsondoc.string_member(F.col("doc"), "order_number")
     return (o.select("day", num.alias("order_number")).where(F.col("order_number").isNotNull())
             .groupBy("day").agg(F.approx_count_distinct("order_number", DISTINCT_RSD).cast("double")

@@ -17,7 +17,7 @@ WIDE = "decimal(38,10)"
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.decode.accepted(ops.decode.decode_records(read_order_topic(spark, base_dir)))
+    return ops.accepted_orders(read_order_topic(spark, base_dir))
 
 
 def product_elements(orders: DataFrame) -> DataFrame:

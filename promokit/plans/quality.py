@@ -232,7 +232,7 @@ def invalid_utf8_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def created_positions(topic: DataFrame) -> DataFrame:
     """Accepted orders at distinct positions with a readable creation instant (narrow columns)."""
-    o = ops.with_created(decode.accepted(decode.decode_records(topic)))
+    o = ops.with_created(ops.accepted_orders(topic))
     return positions(o.where(F.col("created_ts").isNotNull()).select(*POSITION, "record_ts", "created_ts"))
 
 
@@ -256,6 +256,6 @@ def event_vs_arrival_day(spark: SparkSession, base_dir: str, tz: str = "Australi
 
 def repeated_member_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Objects, at any depth, that repeat a member name, per accepted position."""
-    o = decode.accepted(decode.decode_records(read_order_topic(spark, base_dir)))
+    o = ops.accepted_orders(read_order_topic(spark, base_dir))
     r = o.select(*POSITION, F.explode(exact.repeated_member_names(F.col("payload"))).alias("r"))
     return r.select(*POSITION, "r.path", "r.name", "r.occurrences").dropDuplicates(POSITION + ["path", "name"])
