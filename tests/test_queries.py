@@ -108,3 +108,18 @@ def test_campaign_funnel_matches_single_funnel(spark, data_dir):
     repeat = promotion.repeat_qualifiers(spark, base)
     assert repeat.where(F.col("days") < 2).count() == 0
     assert repeat.agg(F.sum("orders")).first()[0] <= promotion.promo_orders(spark, base).count()
+
+
+def test_each_campaign_equals_the_single_rule(spark, data_dir):
+    base = f"{data_dir}/odd"
+    topic = spark.read.parquet(f"{base}/order_topic.parquet")
+    hits = campaigns.promo_campaigns_job(spark, base).cache()
+    try:
+        for c in spark.read.parquet(f"{base}/promo_campaigns.parquet").collect():
+            single = promotion.promotion(topic, c.sku_a, c.sku_b, c.time_zone, c.emit_mode)
+            cols = ["topic_partition", "record_offset", "customer_key", "day"]
+            mine = hits.where(F.col("campaign_id") == c.campaign_id).select(*cols)
+            assert mine.exceptAll(single.select(*cols)).count() == 0, c.campaign_name
+            assert single.select(*cols).exceptAll(mine).count() == 0, c.campaign_name
+    finally:
+        hits.unpersist()
