@@ -22,12 +22,18 @@ from promokit.functions import codec, jsondoc
 REASONS = ("null_value", "bad_base64", "bad_json", "not_object")
 
 
-def decode_base64_column(df: DataFrame, value: str = "record_value") -> DataFrame:
-    """Add ``payload`` (decoded UTF-8 text) and ``reason`` (null_value, bad_base64 or null)."""
+def decode_base64_column(df: DataFrame, value: str = "record_value", pinned: bool = False) -> DataFrame:
+    """Add ``payload`` (decoded UTF-8 text) and ``reason`` (null_value, bad_base64 or null).
+
+    ``pinned`` evaluates the decode exactly once even when later filters
+    test the payload (see :func:`pin`).
+    """
     text = codec.as_text(F.col(value))
     ok = codec.base64_accepted(text)
     reason = F.when(F.col(value).isNull(), "null_value").when(~ok, "bad_base64")
     payload = F.when(ok, codec.utf8_text(codec.base64_bytes(text)))
+    if pinned:
+        return pin(df, "payload", payload).withColumn("reason", reason)
     return df.withColumns({"payload": payload, "reason": reason})
 
 
@@ -54,9 +60,28 @@ def classify_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def decode_records(records: DataFrame, value: str = "record_value") -> DataFrame:
-    """Every record with ``payload``, ``doc`` and ``reason`` (null for accepted orders)."""
-    return classify_documents(decode_base64_column(records, value))
+def mentions_any(payload: Column, texts) -> Column:
+    """True unless the text certainly holds none of ``texts`` as a JSON string or number.
+
+    Without a backslash escape in the text, a JSON string or number equal to
+    one of ``texts`` appears in it literally; text with any escape is kept.
+    """
+    cond = payload.contains("\\")
+    for t in texts:
+        cond = cond | payload.contains(t)
+    return cond
+
+
+def decode_records(records: DataFrame, value: str = "record_value", mentioning=None) -> DataFrame:
+    """Every record with ``payload``, ``doc`` and ``reason`` (null for accepted orders).
+
+    With ``mentioning`` (a list of texts), records whose decoded text cannot
+    hold any of them as a JSON value are dropped before the JSON parse.
+    """
+    if not mentioning:
+        return classify_documents(decode_base64_column(records, value))
+    decoded = decode_base64_column(records, value, pinned=True)
+    return classify_documents(decoded.where(mentions_any(F.col("payload"), mentioning)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

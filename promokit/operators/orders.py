@@ -51,16 +51,23 @@ def with_created(orders: DataFrame, doc: str = "doc") -> DataFrame:
     })
 
 
-def accepted_orders(records: DataFrame, value: str = "record_value") -> DataFrame:
+def accepted_orders(records: DataFrame, value: str = "record_value", mentioning=None) -> DataFrame:
     """Records that became a JSON order object, with ``payload`` and the parsed ``doc``."""
-    return decode.accepted(decode.decode_records(records, value))
+    return decode.accepted(decode.decode_records(records, value, mentioning))
 
 
-def topic_orders(topic: DataFrame) -> DataFrame:
+def topic_orders(topic: DataFrame, mentioning=None) -> DataFrame:
     """Accepted orders of a topic with their key: the common input of the order queries."""
-    return with_customer_key(accepted_orders(topic))
+    return with_customer_key(accepted_orders(topic, mentioning=mentioning))
 
 
-def rule_input(topic: DataFrame, sku_a: str, sku_b: str, tz: str = "UTC") -> DataFrame:
-    """Accepted, keyed, flagged and dated orders, ready for the promotion rule."""
-    return with_day(with_flags(topic_orders(topic), sku_a, sku_b), tz)
+def rule_input(topic: DataFrame, sku_a: str, sku_b: str, tz: str = "UTC", watched_only: bool = False) -> DataFrame:
+    """Accepted, keyed, flagged and dated orders, ready for the promotion rule.
+
+    ``watched_only`` keeps just the orders holding a watched SKU and skips
+    parsing the payloads that cannot hold one; it feeds the rule's
+    per-group summary.
+    """
+    orders = topic_orders(topic, mentioning=[sku_a, sku_b] if watched_only else None)
+    flagged = with_day(with_flags(orders, sku_a, sku_b), tz)
+    return flagged.where(F.col("has_a") | F.col("has_b")) if watched_only else flagged

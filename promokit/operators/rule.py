@@ -59,15 +59,19 @@ def completions(orders: DataFrame, group: Sequence[str] = GROUP, order: Sequence
 
 
 def qualifying(orders: DataFrame, emit: str = "all", group: Sequence[str] = GROUP,
-               order: Sequence[str] = ARRIVAL, has_a: str = "has_a", has_b: str = "has_b") -> DataFrame:
+               order: Sequence[str] = ARRIVAL, has_a: str = "has_a", has_b: str = "has_b",
+               watched: DataFrame | None = None) -> DataFrame:
     """Orders the promotion publishes.
 
     ``emit='all'``: the completing order and every later order of its group,
     duplicates kept. ``emit='first'``: only the completing order, one copy.
+    ``watched`` optionally supplies the orders holding a watched SKU from a
+    cheaper plan (see :func:`promokit.operators.orders.rule_input`); by
+    default they are taken from ``orders``.
     """
     if emit not in EMIT_MODES:
         raise ValueError(f"emit must be one of {EMIT_MODES}")
-    done = completions(orders, group, order, has_a, has_b)
+    done = completions(orders if watched is None else watched, group, order, has_a, has_b)
     joined = orders.join(done, list(group), "inner")
     pos = position(order)
     if emit == "all":

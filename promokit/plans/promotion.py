@@ -24,11 +24,13 @@ def promotion(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAU
     container (see :func:`missing_key_rejects`).
     """
     orders = ops.rule_input(topic, sku_a, sku_b, tz)
+    watched = ops.rule_input(topic, sku_a, sku_b, tz, watched_only=True)
     if missing_key == "reject":
         orders = orders.where(~F.col("key_source").isin("missing", "container"))
+        watched = watched.where(~F.col("key_source").isin("missing", "container"))
     elif missing_key != "pool":
         raise ValueError("missing_key must be 'pool' or 'reject'")
-    return rule.qualifying(orders, emit).select(*PROMO_COLUMNS)
+    return rule.qualifying(orders, emit, watched=watched).select(*PROMO_COLUMNS)
 
 
 def missing_key_rejects(topic: DataFrame) -> DataFrame:
