@@ -156,6 +156,27 @@ def products(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.products", "array<variant>")
 
 
+def elements(doc: Column, path: str | Sequence[str], where=None) -> Column:
+    """Elements of the JSON array at ``path`` as VARIANTs, in order; empty when it is not an array.
+
+    ``where`` is an optional element filter, a function from an element
+    column to a boolean column, e.g. ``lambda e: sku_text(e) == "542"``.
+    """
+    arr = F.coalesce(F.try_variant_get(doc, json_path(path), "array<variant>"), F.array().cast("array<variant>"))
+    return F.filter(arr, where) if where is not None else arr
+
+
+def string_list(doc: Column, path: str | Sequence[str], field: str | None = None) -> Column:
+    """Texts at ``path``: its string and number elements, or with ``field`` that member of each
+    object element. Strings as is, numbers as JSON text; other values are skipped. Never null."""
+    def text(e):
+        v = F.try_variant_get(e, json_path(field), "variant") if field else e
+        k = kind(v)
+        return F.when(k.isin("string", "integer", "number"), scalar_text(v, k))
+
+    return F.filter(F.transform(elements(doc, path), text), lambda s: s.isNotNull())
+
+
 def sku_text(element: Column) -> Column:
     """The ``sku`` of one product element as text: string as is, number as JSON text, else null."""
     v = F.try_variant_get(element, "$.sku", "variant")
@@ -165,8 +186,7 @@ def sku_text(element: Column) -> Column:
 
 def sku_list(doc: Column) -> Column:
     """SKUs of the object elements of ``products`` in array order; never null, no nulls."""
-    texts = F.transform(products(doc), sku_text)
-    return F.coalesce(F.filter(texts, lambda s: s.isNotNull()), F.array().cast("array<string>"))
+    return string_list(doc, "products", "sku")
 
 
 def contains_sku(skus: Column, sku: str | Column) -> Column:

@@ -74,3 +74,16 @@ def test_exact_member_text():
 def test_repeated_member_names():
     text = '{"a": 1, "a": 2, "p": [{"s": 1, "s": 2, "s": 3}], "c": {"x": {"k": 1, "k": 2}}}'
     assert sorted(exact.repeated_names(text)) == [("", "a", 2), ("c.x", "k", 2), ("p[0]", "s", 3)]
+
+
+def test_elements_with_filter_and_string_lists(spark):
+    docs = [{"products": [{"sku": "542", "q": 1}, {"sku": "7"}, 3, {"sku": 542}], "tags": ["a", 1, None, {"x": 1}]},
+            {"products": {"sku": "542"}, "tags": "a"}]
+    o = accepted(spark, docs).orderBy("record_offset")
+    doc = F.col("doc")
+    rows = o.select(
+        F.size(jsondoc.elements(doc, "products")).alias("n"),
+        F.size(jsondoc.elements(doc, "products", where=lambda e: jsondoc.sku_text(e) == "542")).alias("hits"),
+        jsondoc.string_list(doc, "tags").alias("tags"),
+        jsondoc.string_list(doc, "products", "sku").alias("skus")).collect()
+    assert [(r.n, r.hits, r.tags, r.skus) for r in rows] == [(4, 2, ["a", "1"], ["542", "7", "542"]), (0, 0, [], [])]
