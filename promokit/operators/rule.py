@@ -89,9 +89,12 @@ def one_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def running_flags(orders: DataFrame, group: Sequence[str] = GROUP, order: Sequence[str] = ARRIVAL,
-                  has_a: str = "has_a", has_b: str = "has_b") -> DataFrame:
-    """Every order with ``seen_a`` / ``seen_b``: A / B seen so far in its group (never null)."""
-    watched = orders.where(F.col(has_a) | F.col(has_b))
+                  has_a: str = "has_a", has_b: str = "has_b", watched: DataFrame | None = None) -> DataFrame:
+    """Every order with ``seen_a`` / ``seen_b``: A / B seen so far in its group (never null).
+
+    ``watched`` optionally supplies the orders holding a watched SKU from a cheaper plan.
+    """
+    watched = orders.where(F.col(has_a) | F.col(has_b)) if watched is None else watched
     firsts = first_positions(watched, group, order, has_a, has_b)
     joined = orders.join(firsts, list(group), "left")
     pos = position(order)

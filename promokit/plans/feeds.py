@@ -88,9 +88,12 @@ def archive_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_promotion(archive: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAULT_SKUS[1]) -> DataFrame:
     """The promotion over stored lines, the file's write time as the clock."""
-    o = ops.with_customer_key(decode.accepted(archive_lines(archive)))
-    o = ops.with_day(ops.with_flags(o, sku_a, sku_b), ts="stored_at")
-    hits = rule.qualifying(o, order=ARCHIVE_ARRIVAL)
+    def lines(mentioning=None):
+        o = ops.with_customer_key(ops.accepted_orders(archive, "content", mentioning))
+        return ops.with_day(ops.with_flags(o, sku_a, sku_b), ts="stored_at")
+
+    watched = lines([sku_a, sku_b]).where(F.col("has_a") | F.col("has_b"))
+    hits = rule.qualifying(lines(), order=ARCHIVE_ARRIVAL, watched=watched)
     return hits.select("path", "line_no", "stored_at", "customer_key", "day", "payload")
 
 

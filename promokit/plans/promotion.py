@@ -84,8 +84,10 @@ def promo_exactly_once(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted order: has the customer ordered 542 / 723 so far that UTC day."""
-    orders = ops.rule_input(read_order_topic(spark, base_dir), *DEFAULT_SKUS)
-    return rule.running_flags(orders).select(
+    topic = read_order_topic(spark, base_dir)
+    orders = ops.rule_input(topic, *DEFAULT_SKUS)
+    watched = ops.rule_input(topic, *DEFAULT_SKUS, watched_only=True)
+    return rule.running_flags(orders, watched=watched).select(
         "topic_partition", "record_offset", "customer_key", "day", "seen_a", "seen_b")
 
 
@@ -149,10 +151,14 @@ def event_time_promotion(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b:
 
     Orders whose created_at cannot be read take no part.
     """
-    orders = ops.with_created(ops.with_flags(ops.topic_orders(topic), sku_a, sku_b))
-    orders = ops.with_day(orders.where(F.col("created_ts").isNotNull()), "UTC", ts="created_ts")
+    def creation_orders(mentioning=None):
+        o = ops.with_created(ops.with_flags(ops.topic_orders(topic, mentioning=mentioning), sku_a, sku_b))
+        return ops.with_day(o.where(F.col("created_ts").isNotNull()), "UTC", ts="created_ts")
+
+    orders = creation_orders()
+    watched = creation_orders([sku_a, sku_b]).where(F.col("has_a") | F.col("has_b"))
     order = ("created_ts", "record_ts", "record_offset", "topic_partition")
-    return rule.qualifying(orders, emit, order=order).select(*PROMO_COLUMNS, "created_ts")
+    return rule.qualifying(orders, emit, order=order, watched=watched).select(*PROMO_COLUMNS, "created_ts")
 
 
 def promo_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
