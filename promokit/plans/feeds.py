@@ -10,7 +10,8 @@ from promokit.operators import decode, records, rule
 from promokit.operators import orders as ops
 from promokit.plans.ingest import decoded_payloads
 from promokit.plans.promotion import DEFAULT_SKUS
-from promokit.sources.tables import read_archive, read_gz_topic, read_order_topic
+from promokit.session import shared_dir
+from promokit.sources.tables import land, read_archive, read_gz_topic, read_landed, read_order_topic
 
 # Arrival order of stored lines.
 ARCHIVE_ARRIVAL = ("stored_at", "path", "line_no")
@@ -36,8 +37,19 @@ def gzip_feed(topic: DataFrame) -> DataFrame:
 
 
 def decode_gzip_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The compressed order topic decoded: base64, gunzip, UTF-8, line terminators removed."""
-    return gzip_feed(read_gz_topic(spark, base_dir))
+    """The compressed order topic decoded: base64, gunzip, UTF-8, line terminators removed.
+
+    The decoded records and the failures (with their reason) land in two
+    tables; the result is both, read back.
+    """
+    root = shared_dir(spark, "gzip_feed")
+    decoded = gzip_feed(read_gz_topic(spark, base_dir)).persist()
+    try:
+        ok = land(decoded.where(F.col("reason").isNull()), f"{root}/payloads")
+        bad = land(decoded.where(F.col("reason").isNotNull()), f"{root}/quarantine")
+    finally:
+        decoded.unpersist()
+    return read_landed(spark, f"{root}/payloads", ok).unionByName(read_landed(spark, f"{root}/quarantine", bad))
 
 
 def compressed_payloads(topic: DataFrame) -> DataFrame:
@@ -68,12 +80,27 @@ def gz_orders(topic: DataFrame) -> DataFrame:
     return ops.with_customer_key(decode.accepted(d))
 
 
-def gz_feed_promo_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The promotion over the compressed topic, published as keyed records."""
-    o = ops.with_day(ops.with_flags(gz_orders(read_gz_topic(spark, base_dir)), *DEFAULT_SKUS))
+def gz_promotion_records(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAULT_SKUS[1]) -> DataFrame:
+    """Keyed records of the promotion over a compressed topic."""
+    o = ops.with_day(ops.with_flags(gz_orders(topic), sku_a, sku_b))
     return records.output_records(rule.qualifying(o)).select("key", "value")
 
 
+def gz_rejects(topic: DataFrame) -> DataFrame:
+    """Records of a compressed topic that fail base64, gzip or JSON, with their reason."""
+    d = decode.rejected(decode.classify_documents(decode_gzip_column(topic)))
+    return d.select("topic_partition", "record_offset", "record_ts", "record_value", "reason")
+
+
+def gz_feed_promo_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The promotion over the compressed topic: rejects quarantined, keyed records published."""
+    root = shared_dir(spark, "gz_promo")
+    topic = read_gz_topic(spark, base_dir)
+    land(gz_rejects(topic), f"{root}/quarantine")
+    schema = land(gz_promotion_records(topic), f"{root}/topic")
+    return read_landed(spark, f"{root}/topic", schema)
+
+
 def archive_lines(archive: DataFrame) -> DataFrame:
     """Every stored line with its payload or its reason (no trimming)."""
     return decode.decode_records(archive, "content")
@@ -98,8 +125,17 @@ def archive_promotion(archive: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: s
 
 
 def archive_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored order files replayed through the promotion as a backfill."""
-    return archive_promotion(read_archive(spark, base_dir))
+    """Stored order files replayed through the promotion as a backfill.
+
+    Undecodable lines land in a quarantine table with their reason; the
+    qualifying lines land in a hits table partitioned by day.
+    """
+    root = shared_dir(spark, "archive_replay")
+    archive = read_archive(spark, base_dir)
+    bad = decode.rejected(archive_lines(archive)).select("path", "line_no", "stored_at", "content", "reason")
+    land(bad, f"{root}/quarantine")
+    schema = land(archive_promotion(archive), f"{root}/hits", ("day",))
+    return read_landed(spark, f"{root}/hits", schema)
 
 
 def all_source_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from promokit.functions import clock
 from promokit.operators import orders as ops
 from promokit.operators import rule
-from promokit.sources.tables import read_order_topic
+from promokit.session import shared_dir
+from promokit.sources.tables import land, read_order_topic
 
 # The shop's original watched pair.
 DEFAULT_SKUS = ("542", "723")
@@ -61,8 +62,11 @@ def promo_single_sku(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promo_missing_key_reject(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rule without the pooled '' key: orders lacking a customer number are set aside."""
-    return promotion(read_order_topic(spark, base_dir), missing_key="reject")
+    """The rule without the pooled '' key: orders lacking a customer number are set aside
+    (written with reason 'no_customer') instead of completing each other's pairs."""
+    topic = read_order_topic(spark, base_dir)
+    land(missing_key_rejects(topic), shared_dir(spark, "no_customer"))
+    return promotion(topic, missing_key="reject")
 
 
 def exactly_once(topic: DataFrame, **rule_args) -> DataFrame:

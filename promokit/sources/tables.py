@@ -98,3 +98,17 @@ def read_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "promo_campaigns")
+
+
+def land(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> T.StructType:
+    """Write ``df`` as a new parquet table at ``path`` (never replacing one); returns its schema."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.schema
+
+
+def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a table written by :func:`land` (also when it holds no rows)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
