@@ -25,7 +25,7 @@ def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str],
     Input rows carry ``has_a``, ``has_b``, ``expires_ms`` (end of the day in
     epoch milliseconds), the ``order`` columns and the output ``columns``.
     With ``timeout='event'`` state ends when the watermark passes the day's
-    end; with ``'processing'`` rows also carry ``now_ms`` (the batch's clock)
+    end, and rows arriving for a day that has already closed are dropped; with ``'processing'`` rows also carry ``now_ms`` (the batch's clock)
     and state ends after the processing time left in the day.
     """
     order = list(order)
@@ -36,6 +36,13 @@ def promotion_state_fn(emit: str, order: Sequence[str], columns: Sequence[str],
             state.remove()
             return
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="mergesort")
+        if timeout == "event":
+            watermark = state.getCurrentWatermarkMs()
+            if watermark > 0 and int(rows["expires_ms"].iloc[0]) <= watermark:
+                # The group's day closed before these rows arrived: they are late and change nothing.
+                if state.exists:
+                    state.remove()
+                return
         seen_a, seen_b, emitted = state.get if state.exists else (False, False, False)
         a = rows["has_a"].astype(bool).cummax() | bool(seen_a)
         b = rows["has_b"].astype(bool).cummax() | bool(seen_b)
