@@ -22,6 +22,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from promokit.sources.tables import land
 
 BLOCK_IDS = 1 << 16
 # Words whose ids a worker remembers before it starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 
 STORE_SCHEMA = ("part int, start long, n_ids long, bits int, payload binary, "
                 "doc_ids array<long>, doc_lengths array<long>")
@@ -66,27 +67,28 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts by the tokenizers library, each different word encoded once.
 
-    The tokenizer drops white space and never joins characters across it, so
-    the ids of a text are those of its words in turn. Words are cut at spaces
-    and line feeds only; any other white space stays for the tokenizer.
+    The tokenizer drops white space, ignores case and never joins characters
+    across white space, so the ids of a text are those of its words in turn.
+    Words are cut at ASCII white space, with A-Z in lower case; the rest is left
+    to the tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > MAX_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian 32-bit integers."""
+        words = text.lower().split()
+        new = set(filterfalse(self.known.__contains__, words))
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+            new = set(words)
+        texts = [word.decode() for word in new]
+        for word, coded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
@@ -119,9 +121,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                                               ["part", "start", "n_ids", "bits", "payload", "doc_ids", "doc_lengths"])
 
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch.column("text"))
-            for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(texts)):
-                coded.append(ids + end)
+            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary())):
+                coded.append(encoder.encode(text.as_py() or b"") + end)
                 doc_ids.append(doc_id)
                 size += len(coded[-1]) // 4
                 if size >= block_ids:
