@@ -47,6 +47,8 @@ SIMILARITY = 80
 BAND_RATIO = 1.25
 # Hash ranges in which the elements of a set are counted for the similarity bound.
 COUNT_RANGES = 64
+# Most document ids (8 bytes each) that are sent to every executor to pick their texts; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 # Different words whose hashes a worker remembers before it starts afresh.
 MAX_WORDS = 1_000_000
 
@@ -260,8 +262,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, si
             found.append(100 * common >= similarity * (len(a) + len(b) - common))
         return pa.array(found, pa.bool_())
 
+    owners = durable(owners)
+    if owners.count() <= BROADCAST_IDS:
+        owners = F.broadcast(owners)
     whole = docs.join(owners, "doc_id", "left_semi").select(elements("text").alias("elements"))
-    whole = durable(whole.select(key("elements").alias("set_key"), "elements").dropDuplicates(["set_key"]))
+    whole = durable(whole.select(key("elements").alias("set_key"), "elements"))
     left, right = (whole.select(F.col("set_key").alias(s), F.col("elements").alias(f"elements_{s}")) for s in "ab")
     return pairs.join(left, "a").join(right, "b").filter(linked("elements_a", "elements_b")).select("a", "b")
 
