@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promokit.session import shared_dir
 
 
+# Most ids (8 bytes each) that are sent to every executor to pick rows; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
+
+
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The corpus table ``name`` stored at ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
@@ -25,3 +30,22 @@ def durable(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def by_ids(docs: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
+    """The rows of ``docs`` whose id is (``left_semi``) or is not (``left_anti``) in the one column of ``ids``.
+
+    A counted, small set of ids is broadcast, so that the texts are not shuffled.
+    """
+    ids = durable(ids.toDF("picked_id"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, docs[id_col] == ids["picked_id"], how)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` already has such a column in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
