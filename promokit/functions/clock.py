@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # created_at written as YYYY-MM-DDTHH:MM:SS[.fraction] followed by Z or +HH:MM / -HH:MM.
-CREATED_AT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$"
+CREATED_AT = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))\z"
 
 
 def _zone(tz: str | Column) -> Column:

@@ -10,6 +10,7 @@ plans that need it, on accepted orders, one Arrow batch at a time.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Sequence
 
@@ -68,13 +69,18 @@ def member_text(value):
     return compact(value)
 
 
+def whole_text(text: str | None) -> str | None:
+    """``text`` with half surrogate pairs, which no UTF-8 text can hold, as replacement characters."""
+    return text if text is None else re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
 def object_members(text: str | None, path: Sequence[str]) -> dict | None:
-    """Members of the object at ``path`` as name -> text; None when it is not an object."""
+    """Members of the object at ``path`` as name -> text; None when it is not an object or nested too deeply."""
     if text is None:
         return None
     try:
         node = first_value(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     for step in path:
         if not isinstance(node, dict) or step not in node:
@@ -82,7 +88,10 @@ def object_members(text: str | None, path: Sequence[str]) -> dict | None:
         node = node[step]
     if not isinstance(node, dict):
         return None
-    return {k: member_text(v) for k, v in node.items()}
+    try:
+        return {whole_text(k): whole_text(member_text(v)) for k, v in node.items()}
+    except RecursionError:
+        return None
 
 
 def members_exact(payload: Column, path: str | Sequence[str]) -> Column:
@@ -108,7 +117,7 @@ def repeated_names(text: str | None) -> list[tuple[str, str, int]]:
 
     try:
         root = first_value(text, object_pairs_hook=_Pairs)
-    except ValueError:
+    except (ValueError, RecursionError):
         return []
 
     def walk(node, path: str) -> None:
@@ -118,14 +127,17 @@ def repeated_names(text: str | None) -> list[tuple[str, str, int]]:
                 counts[k] = counts.get(k, 0) + 1
             for k, n in counts.items():
                 if n > 1:
-                    found.append((path, k, n))
+                    found.append((whole_text(path), whole_text(k), n))
             for k, v in node:
                 walk(v, k if path == "" else f"{path}.{k}")
         elif isinstance(node, list):
             for i, v in enumerate(node):
                 walk(v, f"{path}[{i}]")
 
-    walk(root, "")
+    try:
+        walk(root, "")
+    except RecursionError:
+        return []
     return found
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from promokit.operators import orders as ops
 from promokit.operators import records, rule
 from promokit.plans.promotion import DEFAULT_SKUS
-from promokit.sources.tables import read_order_topic
+from promokit.session import shared_dir
+from promokit.sources.tables import land, read_landed, read_order_topic
 
 
 def promotion_hits(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAULT_SKUS[1],
@@ -35,6 +36,7 @@ def keyed_topic(topic: DataFrame, partitions: int = 12) -> DataFrame:
     return placed.select("key", "value", "topic_partition", "record_offset")
 
 
-def write_keyed_records(spark: SparkSession, base_dir: str, partitions: int = 12) -> DataFrame:
-    """The published output topic: records with their partition and offset."""
-    return keyed_topic(read_order_topic(spark, base_dir), partitions)
+def write_keyed_records(spark: SparkSession, base_dir: str, partitions: int = 12, path: str | None = None) -> DataFrame:
+    """Publish the output topic to a stored table, by default a fresh one, and read the records back."""
+    path = path or shared_dir(spark, "keyed_records")
+    return read_landed(spark, path, land(keyed_topic(read_order_topic(spark, base_dir), partitions), path))

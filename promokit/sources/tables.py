@@ -61,6 +61,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_files(base_dir: str, name: str) -> str:
+    """Pattern for a streaming source that finds table ``name`` as one file or as a folder of part files."""
+    return os.path.join(base_dir, f"{{{name}.parquet}}")
+
+
 def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
     """Hash-spread a scan that yields fewer partitions than the cluster has cores.
 
