@@ -90,6 +90,6 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     ordered = placed.select(
         F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), "role",
-        F.trim(F.array_join(_at_level(F.lit(0)), "\n")).alias("text"))
+        F.regexp_replace(F.array_join(_at_level(F.lit(0)), "\n"), r"\A\s+|\s+\z", "").alias("text"))
     keys = ["conversation_id", "depth", "message_id"]
     return ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
