@@ -14,6 +14,8 @@ pairs every order with every campaign:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def watched_orders(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     return held.withColumn("day", clock.local_day(F.col("record_ts"), F.col("time_zone")))
 
 
-def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+def campaign_hits(orders: DataFrame, campaigns: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Qualifying (campaign, order) rows with ``campaign_id`` and the campaign's local ``day``.
 
     ``orders`` holds accepted keyed orders with ``skus`` and the arrival
@@ -49,6 +51,8 @@ def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     emit_mode ('all' or 'first'). The campaigns table is a parameter table:
     the planner broadcasts it when its measured size is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    ``columns`` names the order columns to return besides the key and the
+    arrival columns; all are returned by default.
     """
     pos = position(ARRIVAL)
     firsts = watched_orders(orders, campaigns).groupBy(*GROUP, "time_zone").agg(
@@ -61,6 +65,8 @@ def campaign_hits(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     done = done.join(campaigns.select("campaign_id", "emit_mode"), "campaign_id")
     last_instant = F.col("day_end") - F.expr("INTERVAL 1 MICROSECOND")
     done = done.withColumn("utc_day", F.explode(F.sequence(F.to_date("day_start"), F.to_date(last_instant))))
+    if columns is not None:
+        orders = orders.select(*dict.fromkeys(["customer_key", *ARRIVAL, *columns]))
     probe = orders.withColumn("utc_day", F.to_date("record_ts"))
     joined = probe.join(done, ["customer_key", "utc_day"])
     inside = (F.col("record_ts") >= F.col("day_start")) & (F.col("record_ts") < F.col("day_end"))

@@ -60,25 +60,28 @@ def completions(orders: DataFrame, group: Sequence[str] = GROUP, order: Sequence
 
 def qualifying(orders: DataFrame, emit: str = "all", group: Sequence[str] = GROUP,
                order: Sequence[str] = ARRIVAL, has_a: str = "has_a", has_b: str = "has_b",
-               watched: DataFrame | None = None) -> DataFrame:
+               watched: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Orders the promotion publishes.
 
     ``emit='all'``: the completing order and every later order of its group,
     duplicates kept. ``emit='first'``: only the completing order, one copy.
     ``watched`` optionally supplies the orders holding a watched SKU from a
     cheaper plan (see :func:`promokit.operators.orders.rule_input`); by
-    default they are taken from ``orders``.
+    default they are taken from ``orders``. ``columns`` names the columns to
+    return, so that no others are carried through the plan.
     """
     if emit not in EMIT_MODES:
         raise ValueError(f"emit must be one of {EMIT_MODES}")
     done = completions(orders if watched is None else watched, group, order, has_a, has_b)
+    if columns is not None:
+        orders = orders.select(*dict.fromkeys([*group, *order, *columns]))
     joined = orders.join(done, list(group), "inner")
     pos = position(order)
     if emit == "all":
         out = joined.where(pos >= F.col("qualify_at"))
     else:
         out = one_per_group(joined.where(pos == F.col("qualify_at")), group)
-    return out.drop("qualify_at")
+    return out.drop("qualify_at") if columns is None else out.select(*columns)
 
 
 def one_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:

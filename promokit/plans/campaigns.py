@@ -11,9 +11,9 @@ from promokit.sources.tables import read_campaigns, read_order_topic
 
 
 def campaign_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Qualifying (campaign, order) rows with every order column."""
+    """Qualifying (campaign, order) rows: campaign, local day, customer key and arrival position."""
     orders = ops.with_skus(ops.topic_orders(read_order_topic(spark, base_dir)))
-    return campaign_hits(orders, read_campaigns(spark, base_dir))
+    return campaign_hits(orders, read_campaigns(spark, base_dir), columns=())
 
 
 def promo_campaigns_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def promotion(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAU
         watched = watched.where(~F.col("key_source").isin("missing", "container"))
     elif missing_key != "pool":
         raise ValueError("missing_key must be 'pool' or 'reject'")
-    return rule.qualifying(orders, emit, watched=watched).select(*PROMO_COLUMNS)
+    return rule.qualifying(orders, emit, watched=watched, columns=PROMO_COLUMNS)
 
 
 def missing_key_rejects(topic: DataFrame) -> DataFrame:

@@ -11,10 +11,15 @@ from promokit.session import shared_dir
 from promokit.sources.tables import land, read_landed, read_order_topic
 
 
+# What output records are made of, and the arrival order that places them.
+HIT_COLUMNS = (*ops.ARRIVAL, "customer_key", "key_source", "day", "payload")
+
+
 def promotion_hits(topic: DataFrame, sku_a: str = DEFAULT_SKUS[0], sku_b: str = DEFAULT_SKUS[1],
                    tz: str = "UTC") -> DataFrame:
-    """Qualifying orders with every order column (key source included)."""
-    return rule.qualifying(ops.rule_input(topic, sku_a, sku_b, tz), "all")
+    """Qualifying orders with what their output records need."""
+    watched = ops.rule_input(topic, sku_a, sku_b, tz, watched_only=True)
+    return rule.qualifying(ops.rule_input(topic, sku_a, sku_b, tz), "all", watched=watched, columns=HIT_COLUMNS)
 
 
 def build_output_records(spark: SparkSession, base_dir: str) -> DataFrame:
