@@ -15,11 +15,12 @@ The signatures only find candidates. Sizes and counts of elements by hash range
 give an exact upper bound of the similarity, and the surviving pairs are
 compared element by element.
 
-To keep groups of near copies from turning into all their pairs, the sets that
-share a signature are first compared with one of them only. Links found so far
-are merged into components, and only sets that share a signature but are still
-in different components are compared further. No link between components is
-lost, and identical sets are handled as one.
+To keep groups of near copies from turning into all their pairs, a set is first
+compared only with the one that it shares most signatures with, among the least
+sets of its signatures. Links found so far are merged into components, and only
+sets that share a signature but are still in different components are compared
+further. No link between components is lost, and identical sets are handled as
+one.
 
 Defined results: a null text, and one without words, has an empty set and no
 links; documents with fewer words than a shingle have their whole word sequence
@@ -38,17 +39,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promokit.llm.components import components
-from promokit.llm.tables import durable, read_corpus
+from promokit.llm.tables import by_ids, durable, read_corpus
 
 SHINGLE_WORDS = 5
 # Least similarity of linked documents, in percent.
 SIMILARITY = 80
 # Ratio between the largest and the smallest set size of a band.
 BAND_RATIO = 1.25
-# Hash ranges in which the elements of a set are counted for the similarity bound.
+# Hash ranges in which the elements of a set are counted, up to 127 each, for the similarity bound.
 COUNT_RANGES = 64
-# Most document ids (8 bytes each) that are sent to every executor to pick their texts; more are joined by shuffling.
-BROADCAST_IDS = 1_000_000
 # Different words whose hashes a worker remembers before it starts afresh.
 MAX_WORDS = 1_000_000
 
@@ -141,7 +140,7 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
     return np.concatenate(found)
 
 
-FEATURE_SCHEMA = ("bucket int, doc_id long, set_key long, size int, counts array<int>, "
+FEATURE_SCHEMA = ("bucket int, doc_id long, set_key long, size int, counts array<tinyint>, "
                   "signatures binary, members binary")
 
 
@@ -162,7 +161,8 @@ def _features(buckets: int, words: int, similarity: int):
                     counts.append(None)
                     continue
                 emitted.add(key)
-                counts.append(np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=COUNT_RANGES))
+                ranges = np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=COUNT_RANGES)
+                counts.append(np.minimum(ranges, 127).astype(np.int8))
                 signs.append(signatures(elements, similarity))
                 owners.append(np.full(len(signs[-1]), key, np.uint64))
             keys = np.array(keys, np.uint64).view(np.int64)
@@ -171,7 +171,7 @@ def _features(buckets: int, words: int, similarity: int):
             yield pa.RecordBatch.from_arrays([
                 pa.array([*(int(k) % buckets for k in keys), *(p[0] for p in payload)], pa.int32()),
                 pa.array(ids + pad, pa.int64()), pa.array(keys.tolist() + pad, pa.int64()),
-                pa.array(sizes + pad, pa.int32()), pa.array(counts + pad, pa.list_(pa.int32())),
+                pa.array(sizes + pad, pa.int32()), pa.array(counts + pad, pa.list_(pa.int8())),
                 pa.array([None] * len(ids) + [p[1] for p in payload], pa.binary()),
                 pa.array([None] * len(ids) + [p[2] for p in payload], pa.binary()),
             ], ["bucket", "doc_id", "set_key", "size", "counts", "signatures", "members"])
@@ -192,7 +192,7 @@ def _by_bucket(signs: list[np.ndarray], owners: list[np.ndarray], buckets: int)
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
 
 
-COLLISION_SCHEMA = "doc_id long, set_key long, size int, counts array<int>, signature long, pivot long"
+COLLISION_SCHEMA = "doc_id long, set_key long, size int, counts array<tinyint>, signature long, pivot long"
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +223,7 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pivots = np.repeat(owners[starts], np.diff(np.append(starts, len(signs))))
     for a in range(0, len(signs), 1 << 18):
         part = slice(a, a + (1 << 18))
-        empty = [pa.nulls(len(signs[part]), t) for t in (pa.int64(), pa.int32(), pa.list_(pa.int32()))]
+        empty = [pa.nulls(len(signs[part]), t) for t in (pa.int64(), pa.int32(), pa.list_(pa.int8()))]
         yield pa.RecordBatch.from_arrays([empty[0], pa.array(owners[part]), *empty[1:],
                                           pa.array(signs[part].view(np.int64)), pa.array(pivots[part])], names)
 
@@ -262,10 +262,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, si
             found.append(100 * common >= similarity * (len(a) + len(b) - common))
         return pa.array(found, pa.bool_())
 
-    owners = durable(owners)
-    if owners.count() <= BROADCAST_IDS:
-        owners = F.broadcast(owners)
-    whole = docs.join(owners, "doc_id", "left_semi").select(elements("text").alias("elements"))
+    whole = by_ids(docs, owners, "doc_id", "left_semi").select(elements("text").alias("elements"))
     whole = durable(whole.select(key("elements").alias("set_key"), "elements"))
     left, right = (whole.select(F.col("set_key").alias(s), F.col("elements").alias(f"elements_{s}")) for s in "ab")
     return pairs.join(left, "a").join(right, "b").filter(linked("elements_a", "elements_b")).select("a", "b")
@@ -288,15 +285,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = found.filter("signature is not null").select("signature", "set_key", "pivot")
 
     side_a, side_b = _sides(sets)
-    near = shared.filter("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    near = (shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("b"), "pivot").agg(F.count("*").alias("n"))
+            .groupBy("b").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("a")))
     near = near.join(side_a, "a").join(side_b, "b").filter(_may_link(similarity)).select("a", "b")
     links = durable(_verified(docs, near, sets, words, similarity))
     merged = components(links)
 
     placed = shared.join(merged, F.col("set_key") == F.col("node"), "left").select(
         "signature", "set_key", F.coalesce("component", "set_key").alias("component"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.count("*").alias("n")).filter("low != high and n > 2")
+    split = (placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("set_key")).alias("members")).filter("low != high")
+        # Of the signatures that the very same sets share, one is enough.
+        .groupBy("members", "n").agg(F.min("signature").alias("signature")))
     placed = placed.join(split.select("signature"), "signature", "left_semi").join(sets.drop("doc_id"), "set_key")
     left, right = (placed.select("signature", *(F.col(c).alias(f"{n}{s}") for c, n in (
         ("set_key", ""), ("component", "component_"), ("size", "size_"), ("counts", "counts_")))) for s in "ab")
@@ -315,6 +316,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with only the document of the smallest id left of each component, all columns unchanged."""
+    found = similar_documents(docs, id_col, text_col, words, similarity)
+    return by_ids(docs, found.filter("doc_id != component_id").select("doc_id"), id_col, "left_anti")
+
+
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, its number of shingles and the component of near duplicates it is in."""
     return similar_documents(read_corpus(spark, base_dir, "documents"))
