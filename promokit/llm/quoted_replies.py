@@ -66,14 +66,16 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 def reply_depths(links: DataFrame) -> DataFrame:
     """``(id, root, depth)`` of every linked message, doubling the distance looked back in each step."""
-    state = durable(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
-    while True:
-        above = state.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        step = durable(state.join(above, "root", "left"))
-        if step.filter("higher is not null").isEmpty():
-            return state
-        state = step.select("id", F.coalesce("higher", "root").alias("root"),
-                            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    waiting = durable(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    known, finished = waiting, waiting.limit(0)
+    while not waiting.isEmpty():
+        above = known.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        step = durable(waiting.join(above, "root", "left"))
+        finished = finished.union(step.filter("higher is null").select("id", "root", "depth"))
+        waiting = step.filter("higher is not null").select(
+            "id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+        known = finished.union(waiting)
+    return finished
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
