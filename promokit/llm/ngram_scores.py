@@ -37,7 +37,7 @@ from promokit.llm.ngram_trie import TrieLevel, restored
 from promokit.llm.tables import durable, read_corpus
 
 # Longest n-grams of the model.
-ORDER = 2
+ORDER = 3
 _START = np.uint64(0x243F6A8885A308D3)
 _END = b"\n"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

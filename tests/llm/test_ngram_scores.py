@@ -78,3 +78,11 @@ def test_no_documents_and_no_training(spark):
     assert ngram_scores.score_texts(documents(spark, []), F.lit(False)).count() == 0
     row = ngram_scores.score_texts(documents(spark, [(1, "a b")]), F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
+
+
+def test_default_model_tells_contexts_of_two_words_apart(spark):
+    """After "b" alone, "c" and "d" are equally likely; the word before "b" decides."""
+    rows = [(i, text) for i in range(1, 40, 3) for text in ("a b c", "x b d")] + [(0, "a b c"), (3, "a b d")]
+    found = ngram_scores.score_texts(documents(spark, rows), F.col("doc_id") % 3 == 0).collect()
+    score = {r.doc_id: r.score for r in found if r.held_out}
+    assert score[0] > score[3] + 1
