@@ -2,13 +2,14 @@
 
 Lines that begin with ``>`` are quotes, one sign per level. A message's own
 lines, and each line alone, are hashed after normalising case and white space,
-and so are its quotes level by level. A quote is joined to the earliest message
-of the same mailbox that wrote its text; the lowest quote level that finds a
-message names the one answered. Following these links gives each message its
-conversation and its depth in it, and the text that remains has no quotes.
+and so are its quotes level by level. A quote belongs to the latest message
+before it in the same mailbox that wrote its text; the lowest quote level that
+finds a message names the one answered. Following these links gives each message
+its conversation and its depth in it, and the text that remains has no quotes.
 
-Only the earliest message is kept for a text, so a line that very many messages
-share costs one row, not all their pairs.
+Writers and quoters of a text are sorted together, and the latest writer is
+carried along them and from one part of the sorted rows to the next. So a line
+that very many messages share makes neither all their pairs nor one large task.
 
 Defined results: a null text is empty; a message whose quotes match nothing
 starts a conversation; a message only answers messages with a smaller id, so
@@ -17,7 +18,7 @@ there are no circles; rows that repeat an id stay, with the same place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promokit.llm.tables import durable
@@ -52,15 +53,38 @@ def _hashes(lines: Column) -> Column:
                     F.transform(single, lambda t: F.struct(F.lit(1).alias("rank"), F.xxhash64(t).alias("hash"))))
 
 
+def latest_writers(marks: DataFrame) -> DataFrame:
+    """The quoting rows of ``marks`` with the latest earlier message that wrote their text as ``parent``.
+
+    Needs columns ``box``, ``hash``, ``id`` and ``written``, which tells writers from quoters.
+    """
+    text = ["box", "hash"]
+    parts = durable(marks.repartitionByRange(*text, "id").withColumn("part", F.spark_partition_id()))
+    writer = F.max(F.when(F.col("written"), F.col("id")))
+    # Only the first and last text of a part can go on in another one.
+    edges = (parts.groupBy("part").agg(F.array(F.min(F.struct(*text)), F.max(F.struct(*text))).alias("edges"))
+             .select(F.explode("edges").alias("edge")).select("edge.*").distinct())
+    earlier = Window.partitionBy(*text).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (parts.join(F.broadcast(edges), text, "left_semi").groupBy("part", *text).agg(writer.alias("latest"))
+               .select("part", *text, F.max("latest").over(earlier).alias("carried")).filter("carried is not null"))
+    # A message's quotes sort before its own lines, so it does not answer itself.
+    within = Window.partitionBy("part", *text).orderBy("id", "written")
+    return (parts.withColumn("latest", writer.over(within)).filter("not written")
+            .join(F.broadcast(carried), ["part", *text], "left")
+            .withColumn("parent", F.coalesce("latest", "carried")).filter("parent is not null"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``(id, parent)`` for every message that quotes an earlier one; needs columns ``box``, ``id`` and ``lines``."""
+    messages = messages.filter("box is not null")
     written = (messages.select("box", "id", F.explode(_hashes(_at_level(F.lit(0)))).alias("h"))
-               .groupBy("box", "h.hash").agg(F.min("id").alias("parent")))
+               .select("box", "id", "h.hash", F.lit(True).alias("written")))
     levels = F.array_distinct(F.filter(F.transform("lines", lambda line: line.level), lambda level: level > 0))
     quoted = (messages.select("box", "id", "lines", F.explode(levels).alias("level"))
               .select("box", "id", "level", F.explode(_hashes(_at_level(F.col("level")))).alias("h"))
-              .select("box", "id", "level", "h.rank", "h.hash"))
-    found = quoted.join(written, ["box", "hash"]).filter("parent < id")
+              .select("box", "id", "level", "h.rank", "h.hash", F.lit(False).alias("written")))
+    found = latest_writers(written.unionByName(quoted, allowMissingColumns=True))
+    # The message answered wrote all the lines quoted, so none of their latest writers is before it.
     return found.groupBy("id").agg(F.min(F.struct("level", "rank", "parent")).alias("best")).select("id", "best.parent")
 
 

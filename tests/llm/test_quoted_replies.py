@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from promokit.llm.quoted_replies import conversations
+from promokit.llm.quoted_replies import conversations, latest_writers
 
 SCHEMA = "mailbox string, message_id long, role string, text string"
 # Mails made up for the tests.
@@ -34,5 +34,26 @@ def test_long_thread_and_common_lines(spark):
     assert sorted((r.message_id, r.depth, r.conversation_id) for r in rows) == [(i, i, 0) for i in range(60)]
 
 
+def test_repeated_text_is_answered_where_it_was_written_last(spark):
+    """Every fourth message says the same."""
+    texts = ["Thanks a lot for the quick help" if i % 4 == 0 else f"message number {i}" for i in range(400)]
+    mails = [("a", i, "user", text + (f"\n> {texts[i - 1]}" if i else "")) for i, text in enumerate(texts)]
+    rows = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert sorted((r.message_id, r.depth, r.parent_id) for r in rows[1:]) == [(i, i, i - 1) for i in range(1, 400)]
+
+
+def test_latest_writer_is_carried_between_parts(spark):
+    """One text that is written by every tenth message and quoted by the others."""
+    marks = spark.range(5000).selectExpr("'a' box", "7L hash", "id", "id % 10 = 3 written")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")
+    try:
+        found = latest_writers(marks).collect()
+    finally:
+        spark.conf.unset(joined)
+    assert len({r.part for r in found}) > 1
+    assert {r.id: r.parent for r in found} == {i: (i - 3) // 10 * 10 + 3 for i in range(4, 5000) if i % 10 != 3}
+
+
 def test_empty_table(spark):
     assert conversations(spark.createDataFrame([], SCHEMA)).count() == 0
