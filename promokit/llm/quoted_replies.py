@@ -13,7 +13,9 @@ that very many messages share makes neither all their pairs nor one large task.
 
 Defined results: a null text is empty; a message whose quotes match nothing
 starts a conversation; a message only answers messages with a smaller id, so
-there are no circles; rows that repeat an id stay, with the same place.
+there are no circles; rows that repeat an id stay, with the same place. Ids count
+within their mailbox, so mailboxes may use the same ones; messages without a
+mailbox are not linked.
 """
 
 from __future__ import annotations
@@ -75,7 +77,7 @@ def latest_writers(marks: DataFrame) -> DataFrame:
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``(id, parent)`` for every message that quotes an earlier one; needs columns ``box``, ``id`` and ``lines``."""
+    """``(box, id, parent)`` for every message that quotes an earlier one; needs columns ``box``, ``id`` and ``lines``."""
     messages = messages.filter("box is not null")
     written = (messages.select("box", "id", F.explode(_hashes(_at_level(F.lit(0)))).alias("h"))
                .select("box", "id", "h.hash", F.lit(True).alias("written")))
@@ -85,37 +87,39 @@ def reply_links(messages: DataFrame) -> DataFrame:
               .select("box", "id", "level", "h.rank", "h.hash", F.lit(False).alias("written")))
     found = latest_writers(written.unionByName(quoted, allowMissingColumns=True))
     # The message answered wrote all the lines quoted, so none of their latest writers is before it.
-    return found.groupBy("id").agg(F.min(F.struct("level", "rank", "parent")).alias("best")).select("id", "best.parent")
+    return (found.groupBy("box", "id").agg(F.min(F.struct("level", "rank", "parent")).alias("best"))
+            .select("box", "id", "best.parent"))
 
 
 def reply_depths(links: DataFrame) -> DataFrame:
-    """``(id, root, depth)`` of every linked message, doubling the distance looked back in each step."""
-    waiting = durable(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    """``(box, id, root, depth)`` of every linked message, doubling the distance looked back in each step."""
+    waiting = durable(links.select("box", "id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
     known, finished = waiting, waiting.limit(0)
     while not waiting.isEmpty():
-        above = known.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        step = durable(waiting.join(above, "root", "left"))
-        finished = finished.union(step.filter("higher is null").select("id", "root", "depth"))
+        above = known.select("box", F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        step = durable(waiting.join(above, ["box", "root"], "left"))
+        finished = finished.union(step.filter("higher is null").select("box", "id", "root", "depth"))
         waiting = step.filter("higher is not null").select(
-            "id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+            "box", "id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
         known = finished.union(waiting)
     return finished
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
                   box_col: str = "mailbox", role_col: str = "role") -> DataFrame:
-    """Messages in reply order: ``(conversation_id, depth, message_id, parent_id, role, text)``.
+    """Messages in reply order: ``(mailbox, conversation_id, depth, message_id, parent_id, role, text)``.
 
-    A conversation is named by its first message. The result is sorted by
-    conversation, depth and message, and ``text`` holds a message's own lines.
+    A conversation is named by its mailbox and first message. The result is
+    sorted by mailbox, conversation, depth and message, and ``text`` holds a
+    message's own lines.
     """
     parsed = durable(messages.select(F.col(box_col).alias("box"), F.col(id_col).alias("id"),
                                      F.col(role_col).alias("role"), _lines(F.col(text_col)).alias("lines")))
     links = durable(reply_links(parsed))
-    placed = parsed.join(links, "id", "left").join(reply_depths(links), "id", "left")
+    placed = parsed.join(links, ["box", "id"], "left").join(reply_depths(links), ["box", "id"], "left")
     ordered = placed.select(
-        F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+        F.col("box").alias("mailbox"), F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), "role",
         F.regexp_replace(F.array_join(_at_level(F.lit(0)), "\n"), r"\A\s+|\s+\z", "").alias("text"))
-    keys = ["conversation_id", "depth", "message_id"]
+    keys = ["mailbox", "conversation_id", "depth", "message_id"]
     return ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -42,6 +42,18 @@ def test_repeated_text_is_answered_where_it_was_written_last(spark):
     assert sorted((r.message_id, r.depth, r.parent_id) for r in rows[1:]) == [(i, i, i - 1) for i in range(1, 400)]
 
 
+def test_mailboxes_may_use_the_same_ids(spark):
+    """Two threads of equal ids, the second with an answer less far down, and mails without a mailbox."""
+    mails = [(box, i, box, f"{box} says {i}" + (f"\n> {box} says {parent}" if i else ""))
+             for box in ("a", "b") for i, parent in enumerate([0, 0, 1 if box == "a" else 0])]
+    mails += [(None, 0, "none", "first"), (None, 1, "none", "second\n> first")]
+    rows = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert sorted((r.role, r.message_id, r.conversation_id, r.depth, r.text) for r in rows) == [
+        ("a", 0, 0, 0, "a says 0"), ("a", 1, 0, 1, "a says 1"), ("a", 2, 0, 2, "a says 2"),
+        ("b", 0, 0, 0, "b says 0"), ("b", 1, 0, 1, "b says 1"), ("b", 2, 0, 1, "b says 2"),
+        ("none", 0, 0, 0, "first"), ("none", 1, 1, 0, "second")]
+
+
 def test_latest_writer_is_carried_between_parts(spark):
     """One text that is written by every tenth message and quoted by the others."""
     marks = spark.range(5000).selectExpr("'a' box", "7L hash", "id", "id % 10 = 3 written")
