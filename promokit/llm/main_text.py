@@ -6,7 +6,8 @@ sum. The weights come from labelled pages, those whose markup names its
 ``article`` or ``main`` element: a tag costs more the more often it stands
 outside that element. Elements that never belong to an article, by their name
 or by a word of their class or id, give their words no score, and are left out
-where they lie inside the stretch.
+where they lie inside the stretch. A layout element around the article can have
+such a word too ("with-sidebar"); it hides nothing, only elements inside it do.
 
 Defined results: null, empty and wordless pages give an empty text; unclosed
 elements end with the page, but an unclosed menu, advert or other left-out
@@ -18,8 +19,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +39,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that hold no article text.
-LEFT_OUT = frozenset("nav aside footer form head noscript template svg select button iframe dialog menu".split())
-# Words of a class, id or role that mark such an element.
+LEFT_OUT = frozenset("nav aside footer head noscript template svg select button iframe dialog menu".split())
+# Words of a class, id or role that mark such an element, unless it is wrapped around the article; so does a form.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs comment comments respond cookie cookies consent notice newsletter subscribe share sharing social "
@@ -72,15 +75,47 @@ def _ends(names: list[str]) -> dict[int, int]:
     return ends
 
 
+def _left_out_name(name: str, attributes: str) -> bool:
+    """Whether an element is a form or has a class, id or role of elements without article text."""
+    named = re.split(r"[^a-z0-9]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
+    return name == "form" or not LEFT_OUT_NAMES.isdisjoint(named)
+
+
+def _articles(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[tuple[int, int]]:
+    """Start and end of the innermost elements that mark an article, or of the whole page if there are none.
+
+    Articles named like comments or teasers only count if they are the page's first.
+    """
+    starts, until = [], -1
+    for i, (name, attributes, _) in enumerate(parts):
+        if i > until and i in ends:
+            if name in LEFT_OUT:
+                until = ends[i]
+            elif name in CONTENT and (not starts or name == "main" or not _left_out_name(name, attributes)):
+                starts.append(i)
+    inner = [(i, ends[i]) for i, after in zip(starts, [*starts[1:], len(parts)]) if after > ends[i]]
+    return inner or [(-1, len(parts))]
+
+
 def left_out(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[bool]:
     """For each part of a page, whether it lies in an element that holds no article text."""
+    articles = _articles(parts, ends)
+    words = list(accumulate((len(text.split()) for _, _, text in parts), initial=0))
+
+    def wrapper(i: int) -> bool:
+        """Whether an element contains an article or most words of the one around it."""
+        after = bisect_left(articles, (i,))
+        if after < len(articles) and articles[after][0] < ends[i]:
+            return True
+        start, end = articles[after - 1] if after else (i, i)
+        return ends[i] <= end and 2 * (words[ends[i]] - words[i]) > words[end] - words[max(start, 0)]
+
     hidden, until, content_until = [], -1, -1
     for i, (name, attributes, _) in enumerate(parts):
         if i > until and i in ends:
-            named = re.split(r"[^a-z0-9]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
             outer_header = name == "header" and i > content_until
             if name in LEFT_OUT or outer_header or (name not in ("html", "body", *CONTENT)
-                                                    and not LEFT_OUT_NAMES.isdisjoint(named)):
+                                                    and _left_out_name(name, attributes) and not wrapper(i)):
                 until = ends[i]
             elif name in CONTENT:
                 content_until = max(content_until, ends[i])

@@ -20,6 +20,21 @@ def test_article_without_its_surroundings():
     assert main_text.main_text(PAGE, WEIGHTS) == "A & B First bolder paragraph goes on. Second <one>. Last."
 
 
+def test_layout_elements_do_not_hide_the_article():
+    """Pages made up for the test, whose wrappers are named after the sidebar and comments beside the article."""
+    text = "The whole article is here and is read to its end."
+    beside = '<div class="sidebar">Other news</div>'
+    comments = f'<div id="comments"><article class="comment">{"I liked it. " * 20}</article></div>'
+    for page in [
+        f'<div class="layout with-sidebar"><article><p>{text}</p></article>{beside}</div>{comments}',
+        f'<div id="page" class="has-comments"><main><p>{text}</p></main>{beside}{comments}</div>',
+        f'<form id="page"><article class="has-comments"><p>{text}</p></article>{comments}</form>',
+        f'<article><div class="text share"><p>{text}</p><p class="ad">Buy now</p></div></article>{comments}',
+        f'<div class="layout with-sidebar"><div><p>{text}</p></div>{beside}</div>',
+    ]:
+        assert main_text.main_text(f"<html><body>{page}</body></html>", WEIGHTS) == text
+
+
 def test_odd_pages():
     for page in [None, "", "<p>", "<!-- only a comment", "<script>never closed", "<nav><a>x</a></nav>"]:
         assert main_text.main_text(page, WEIGHTS) == ""
