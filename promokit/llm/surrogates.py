@@ -1,7 +1,9 @@
 """Replace personal data in texts by made-up values of the same kind.
 
 Email addresses, phone numbers, card numbers, IP addresses, secrets and names
-after a title are found by one pattern. Every different value gets one
+after a title are found by one pattern. The parts of such a name are then also
+found where they stand without a title in the same text, as whole words with a
+capital letter. Every different value gets one
 surrogate, drawn from a keyed hash, so a value is replaced alike in all texts
 and cannot be found again without the key. Surrogates keep the kind, the layout
 of digits and separators, the case, and for names gender and script.
@@ -46,7 +48,8 @@ _CYRILLIC = "абкдефгхиклмнопрстувв"
 _GREEK = "αβκδεφγχικλμνοπρστυβω"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# A word with a capital letter, without the ending of a possessive.
+_NAME = r"\p{Lu}(?:(?!['’][sS](?!\p{L}))['’-]?\p{L})+"
 _TITLE = "|".join(form for title in FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES for form in (title, title.upper()))
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -124,17 +127,37 @@ def assign(values: DataFrame, key: str) -> DataFrame:
             return assigned.select("kind", "value", "surrogate")
 
 
-def _pieces(match: Column) -> Column:
-    """The parts of a finding with their kinds; a name's parts are replaced one by one, its title stays."""
-    kind = F.coalesce(*(F.when(match.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()))
+def _name_parts(match: Column) -> Column:
+    """The words of a name with their kinds, from its title on."""
     words = F.split(match, " ")
     title = F.regexp_replace(words[0], r"\.$", "")
     gender = (F.when(F.upper(title).isin(*(t.upper() for t in FEMALE_TITLES)), "female")
               .when(F.upper(title).isin(*(t.upper() for t in MALE_TITLES)), "male").otherwise("neutral"))
-    named = F.transform(words, lambda word, i: F.struct(
+    return F.transform(words, lambda word, i: F.struct(
         F.when(i == 0, "title").when(i == F.size(words) - 1, "surname").otherwise(gender).alias("kind"),
         word.alias("written")))
-    return F.when(kind == "person", named).otherwise(F.array(F.struct(kind.alias("kind"), match.alias("written"))))
+
+
+def _names(text: Column) -> Column:
+    """The parts of all names that follow a title in a text, longest first."""
+    titled = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
+    parts = F.flatten(F.transform(titled, lambda match: F.slice(_name_parts(match), 2, 3)))
+    return F.array_sort(F.array_distinct(parts), lambda a, b: F.length(b.written) - F.length(a.written))
+
+
+def _any_with(names: Column) -> Column:
+    """The pattern of all personal data in a text with these names."""
+    words = F.array_join(F.transform(names, lambda name: name.written), "|")
+    return F.when(F.size(names) == 0, ANY).otherwise(F.concat(
+        F.lit(ANY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])")))
+
+
+def _pieces(match: Column, names: Column) -> Column:
+    """The parts of a finding with their kinds; a name's parts are replaced one by one, its title stays."""
+    known = F.filter(names, lambda name: F.lower(name.written) == F.lower(match))
+    kind = F.coalesce(*(F.when(match.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()),
+                      F.get(known, F.lit(0)).kind)
+    return F.when(kind == "person", _name_parts(match)).otherwise(F.array(F.struct(kind.alias("kind"), match.alias("written"))))
 
 
 def _rendered(kind: Column, written: Column, new: Column) -> Column:
@@ -156,12 +179,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", kin
     none = F.array().cast("array<string>")
     clean = packed.filter("not private").select("row.*", none.alias(kinds_col))
 
-    private = packed.filter("private").select(
-        "row", F.monotonically_increasing_id().alias("id"), F.split("text", ANY, -1).alias("between"),
-        F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
+    private = packed.filter("private").withColumn("names", _names(F.col("text"))).select(
+        "row", F.monotonically_increasing_id().alias("id"), "names",
+        F.split("text", _any_with(F.col("names")), -1).alias("between"),
+        F.regexp_extract_all("text", _any_with(F.col("names")), F.lit(0)).alias("found"))
     private = durable(private)
-    pieces = (private.select("id", F.posexplode("found").alias("i", "match"))
-              .select("id", "i", F.posexplode(_pieces(F.col("match"))).alias("j", "piece"))
+    pieces = (private.select("id", "names", F.posexplode("found").alias("i", "match"))
+              .select("id", "i", F.posexplode(_pieces(F.col("match"), F.col("names"))).alias("j", "piece"))
               .select("id", "i", "j", "piece.kind", "piece.written"))
     pieces = pieces.withColumn("value", _normal(F.col("kind"), F.col("written")))
     mapping = assign(pieces.filter("kind != 'title'"), key)

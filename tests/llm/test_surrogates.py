@@ -31,6 +31,19 @@ def test_replacements_keep_kind_layout_and_identity(spark):
     assert new[3] == TEXTS[3]
 
 
+def test_later_mentions_without_a_title_get_the_same_surrogates(spark):
+    """Names made up for the test; the second text has no title, so its words stay."""
+    texts = ["Smith-Lane wrote. Mr John Smith called. Smith said: SMITH's and John Smith's smith is no Smithson. "
+             "Mrs Smith-Lane's car, Smith@shop.com", "Smith said"]
+    rows = surrogates.replace_personal_data(documents(spark, list(enumerate(texts))), "key").collect()
+    new = {r.doc_id: r.text for r in rows}
+    found = re.fullmatch(r"(\w+) wrote\. Mr (\w+) (\w+) called\. (\w+) said: (\w+)'s and (\w+) (\w+)'s smith is no "
+                         r"Smithson\. Mrs (\w+)'s car, \S+@\S+", new[0])
+    assert found and found[1] == found[8] != found[3] and found[2] == found[6] != "John"
+    assert found[3] == found[4] == found[5].capitalize() == found[7] != "Smith" and found[5].isupper()
+    assert new[1] == texts[1]
+
+
 def test_different_values_stay_different(spark):
     names = spark.range(3000).select(F.lit("surname").alias("kind"), F.concat(F.lit("name"), "id").alias("value"))
     given = spark.range(300).select(F.lit("female").alias("kind"), F.concat(F.lit("name"), "id").alias("value"))
