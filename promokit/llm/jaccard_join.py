@@ -8,8 +8,8 @@ at least one holds at most one of the differing elements. That group minus the
 right one of its three ranges is identical in both sets. So every set emits,
 for each group, the three signatures that leave one range out, and similar
 sets share a signature. Sizes are cut into bands, each with its own number of
-groups; a set takes part in its own band and, where a partner may be there, in
-the next.
+groups; a set takes part in its own band and in all larger ones where a partner
+may be.
 
 The signatures only find candidates. Sizes and counts of elements by hash range
 give an exact upper bound of the similarity, and the surviving pairs are
@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +122,7 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
         band += 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements * _MULTIPLIER))])
     largest = 100 * size // similarity
-    for number in (band, band + 1):
+    for number in count(band):
         low, high = band_limits(number)
         if number > band and largest < low:
             break
