@@ -32,14 +32,18 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` computed once, and marked for broadcast if it has at most ``BROADCAST_IDS`` rows; its rows must be short."""
+    df = durable(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
+
+
 def by_ids(docs: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
     """The rows of ``docs`` whose id is (``left_semi``) or is not (``left_anti``) in the one column of ``ids``.
 
     A counted, small set of ids is broadcast, so that the texts are not shuffled.
     """
-    ids = durable(ids.toDF("picked_id"))
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_small(ids.toDF("picked_id"))
     return docs.join(ids, docs[id_col] == ids["picked_id"], how)
 
 
