@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promokit.llm.tables import broadcast_if_small, durable, free_name, read_corpus
+from promokit.llm.tables import broadcast_if_small, durable, read_corpus
 
 SCALE = 4096
 PARTS = 8
@@ -201,9 +201,12 @@ def codebooks_digest(books: np.ndarray) -> str:
 
 
 def coded(vectors: DataFrame, books: np.ndarray, vector_col: str = "vector") -> DataFrame:
-    """``vectors`` with ``code`` (two hex digits per part) and ``error`` in place of the integer vector."""
+    """``vectors`` with ``code`` (two hex digits per part) and ``error`` in place of the integer vector.
+
+    Columns that already have these names are replaced.
+    """
     trees = [build_tree(entries) for entries in books]
-    schema = vectors.drop(vector_col).schema.add("code", "string").add("error", "long")
+    schema = vectors.drop(vector_col, "code", "error").schema.add("code", "string").add("error", "long")
     length = books.shape[0] * books.shape[2]
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,7 @@ def odd_vectors(seed=4, length=16):
 
 def test_codes_match_plain_comparison(spark):
     rows = odd_vectors()
-    codes, books = vector_codes.compress_vectors(vectors(spark, rows).drop("code", "error"))
+    codes, books = vector_codes.compress_vectors(vectors(spark, rows))
     expected, expected_books = plain_codes(rows)
     assert books.tolist() == expected_books
     assert sorted((r.vec_id, r.code, r.error) for r in codes.collect()) == expected
@@ -97,10 +97,10 @@ def test_query_sums_errors_by_label(spark, tmp_path):
 
 def test_few_and_no_vectors(spark):
     few = [(i, [i / 4] * 8, None) for i in range(3)]
-    codes, books = vector_codes.compress_vectors(vectors(spark, few).drop("code", "error"))
+    codes, books = vector_codes.compress_vectors(vectors(spark, few))
     assert books.shape == (8, 3, 1) and sorted((r.code, r.error) for r in codes.collect()) == [
         (f"{e:02x}" * 8, 0) for e in range(3)]
-    codes, books = vector_codes.compress_vectors(vectors(spark, [(1, None, 1)]).drop("code", "error"))
+    codes, books = vector_codes.compress_vectors(vectors(spark, [(1, None, 1)]))
     assert codes.count() == 0 and books.size == 0
     with pytest.raises(ValueError):
         vector_codes.compress_vectors(vectors(spark, [(1, [0.5] * 9, 1)]))
