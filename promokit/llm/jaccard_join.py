@@ -50,7 +50,7 @@ BAND_RATIO = 1.25
 # Hash ranges in which the elements of a set are counted, up to 127 each, for the similarity bound.
 COUNT_RANGES = 64
 # Different words whose hashes a worker remembers before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 100_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -115,7 +115,8 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
 
     A signature of no elements says little, as many sets share it. It is left
     out unless so many groups of this set are nearly empty that the differences
-    to a partner could spoil all others.
+    to a partner could spoil all others. A smaller partner has fewer groups, so
+    only those count that every possible partner has too.
     """
     size, band, found = len(elements), 0, []
     while band_limits(band)[1] < size:
@@ -129,6 +130,8 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
         spare, limits = band_groups(number, similarity)
         different = most_different(size + min(high, largest), similarity)
         groups = min((len(limits) + 1) // 3, different // 2 + 1 + spare)
+        smallest = -(-similarity * size // 100) if number == band else size
+        common = most_different(smallest + min(high, 100 * smallest // similarity), similarity) // 2 + 1 + spare
         cuts = np.concatenate([[0], np.searchsorted(elements, limits), [size]])[:3 * groups + 1]
         parts = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, 3)
         counts = np.diff(cuts).reshape(groups, 3)
@@ -136,7 +139,7 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
         filled = counts.sum(axis=1, keepdims=True) > counts
         place = np.arange(3 * groups, dtype=np.uint64).reshape(groups, 3) + np.uint64(number << 40)
         signs = mix(left + mix(place * _MULTIPLIER))
-        to_spoil = filled.all(axis=1).sum() + filled.any(axis=1).sum()
+        to_spoil = filled[:common].all(axis=1).sum() + filled[:common].any(axis=1).sum()
         found.append(signs[filled] if to_spoil > different else signs.ravel())
     return np.concatenate(found)
 
