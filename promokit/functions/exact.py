@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections import Counter
 from collections.abc import Sequence
 
 import pandas as pd
@@ -25,6 +26,10 @@ class _Number(str):
     """A JSON number kept as its source text."""
 
 
+class _Written(str):
+    """A piece of JSON text that is ready as it is."""
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
@@ -44,20 +49,25 @@ def first_value(text: str, object_pairs_hook=None):
 
 
 def compact(value) -> str:
-    """Compact JSON text of a decoded value, numbers as written."""
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if value is None:
-        return "null"
-    if isinstance(value, list):
-        return "[" + ",".join(compact(v) for v in value) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(v) for k, v in value.items()) + "}"
+    """Compact JSON text of a decoded value, numbers as written; values may be nested to any depth."""
+    written, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, (_Number, _Written)):
+            written.append(value)
+        elif isinstance(value, (list, dict)):
+            pieces = [_Written("[" if isinstance(value, list) else "{")]
+            for member in value:
+                pieces.append(_Written("," if len(pieces) > 1 else ""))
+                if isinstance(value, dict):
+                    pieces.append(_Written(json.dumps(member, ensure_ascii=False) + ":"))
+                    member = value[member]
+                pieces.append(member)
+            pieces.append(_Written("]" if isinstance(value, list) else "}"))
+            waiting.extend(reversed(pieces))
+        else:
+            written.append(json.dumps(value, ensure_ascii=False))
+    return "".join(written)
 
 
 def member_text(value):
@@ -88,10 +98,7 @@ def object_members(text: str | None, path: Sequence[str]) -> dict | None:
         node = node[step]
     if not isinstance(node, dict):
         return None
-    try:
-        return {whole_text(k): whole_text(member_text(v)) for k, v in node.items()}
-    except RecursionError:
-        return None
+    return {whole_text(k): whole_text(member_text(v)) for k, v in node.items()}
 
 
 def members_exact(payload: Column, path: str | Sequence[str]) -> Column:
@@ -120,24 +127,15 @@ def repeated_names(text: str | None) -> list[tuple[str, str, int]]:
     except (ValueError, RecursionError):
         return []
 
-    def walk(node, path: str) -> None:
+    waiting = [(root, "")]
+    while waiting:
+        node, path = waiting.pop()
         if isinstance(node, _Pairs):
-            counts: dict[str, int] = {}
-            for k, _ in node:
-                counts[k] = counts.get(k, 0) + 1
-            for k, n in counts.items():
-                if n > 1:
-                    found.append((whole_text(path), whole_text(k), n))
-            for k, v in node:
-                walk(v, k if path == "" else f"{path}.{k}")
+            counts = Counter(name for name, _ in node)
+            found.extend((whole_text(path), whole_text(name), n) for name, n in counts.items() if n > 1)
+            waiting.extend((value, name if path == "" else f"{path}.{name}") for name, value in node)
         elif isinstance(node, list):
-            for i, v in enumerate(node):
-                walk(v, f"{path}[{i}]")
-
-    try:
-        walk(root, "")
-    except RecursionError:
-        return []
+            waiting.extend((value, f"{path}[{i}]") for i, value in enumerate(node))
     return found
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 OBJECT_START = r"\A[ \t\n\r]*\{"
 # Text starting with a complete scalar JSON value: a number (at least its integer part) or a literal.
 SCALAR_START = r"\A[ \t\n\r]*(-?[0-9]|true|false|null)"
+# White space of any script at the start or end of a text.
+WHITE_SPACE_AROUND = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 # Integers too long for a 64-bit value come back as scale-0 decimals.
 BIG_INTEGER_TYPE = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
@@ -102,6 +104,12 @@ def value_text(doc: Column, path: str | Sequence[str]) -> Column:
             .otherwise(F.coalesce(scalar_text(v, k), F.lit(""))))
 
 
+def email_address(doc: Column) -> Column:
+    """``customer.email`` in lower case and without white space around it; null if it is no string or empty."""
+    text = F.lower(F.regexp_replace(string_member(doc, ("customer", "email")), WHITE_SPACE_AROUND, ""))
+    return F.when(text != "", text)
+
+
 def string_member(doc: Column, path: str | Sequence[str]) -> Column:
     """Member at ``path`` when it is a JSON string, else null."""
     v = member(doc, path)
@@ -142,12 +150,15 @@ def key_source(number: Column) -> Column:
 def customer_key(number: Column) -> Column:
     """Partitioning key of an order from its ``customerNumber`` VARIANT; never null.
 
-    A string gives itself unchanged, a number its JSON text, a boolean
+    A string gives itself unchanged, an integer its decimal text, another
+    number the shortest text of its 64-bit float (9.90 gives '9.9', 12345678.5
+    gives '1.23456785E7'; the sign of a zero is not kept), a boolean
     'true'/'false', JSON null the text 'null'; an object or array, a missing
     member or a missing/non-object ``customer`` give ''.
     """
     k = kind(number)
     return (F.when(k == "null", F.lit("null"))
+            .when(k == "number", F.try_variant_get(number, "$", "double").cast("string"))
             .otherwise(F.coalesce(scalar_text(number, k), F.lit(""))))
 
 

@@ -11,6 +11,7 @@ import collections
 import datetime as dt
 import json
 import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -64,6 +65,14 @@ def json_text(x):
     return None
 
 
+def float_text(x: float) -> str:
+    """The shortest digits of a 64-bit float, with an exponent from 10^7 up and below 10^-3."""
+    if x == 0 or 1e-3 <= abs(x) < 1e7:
+        return repr(x)
+    digits, exponent = f"{Decimal(repr(x)).normalize():E}".split("E")
+    return f"{digits if '.' in digits else digits + '.0'}E{int(exponent)}"
+
+
 def customer_key(doc):
     c = doc.get("customer")
     if isinstance(c, dict) and "customerNumber" in c:
@@ -76,7 +85,7 @@ def customer_key(doc):
             return json_text(n), "boolean"
         if isinstance(n, str) and not isinstance(n, Raw):
             return n, "string"
-        return json_text(n), "number"
+        return (float_text(float(n)) if isinstance(n, Raw) else str(n)), "number"
     return "", "missing"
 
 

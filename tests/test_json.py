@@ -32,6 +32,29 @@ def test_customer_keys(spark):
                    ("", "missing"), ("new", "string")]
 
 
+def test_number_keys_are_written_as_floats(spark):
+    texts = {"9.90": "9.9", "0.0": "0.0", "1e2": "100.0", "12345678.5": "1.23456785E7", "0.0001": "1.0E-4", "1e400": "Infinity",
+             "0.001": "0.001", "9999999.5": "9999999.5", "1E7": "1.0E7", "-2.50": "-2.5", "12345678": "12345678", "7": "7"}
+    docs = [f'{{"customer": {{"customerNumber": {n}}}}}' for n in texts]
+    keys = [r.customer_key for r in ops.with_customer_key(accepted(spark, docs)).orderBy("record_offset").collect()]
+    assert keys == list(texts.values())
+
+
+def test_deeply_nested_members_keep_the_others(spark):
+    text = '{"totals": {"deep": %s1.50%s, "grand": 9.90}}' % ("[" * 900, "]" * 900)
+    members = exact.object_members(text, ["totals"])
+    assert members["grand"] == "9.90" and members["deep"] == "[" * 900 + "1.50" + "]" * 900
+    twice = '{"a": %s{"k": 1, "k": 2}%s}' % ("[" * 900, "]" * 900)
+    assert exact.repeated_names(twice) == [("a" + "[0]" * 900, "k", 2)]
+
+
+def test_email_addresses(spark):
+    emails = [" Ann.É@Example.test\u3000", "", "\u2003 ", None, 7, "x@example.test"]
+    o = accepted(spark, [{"customer": {"email": e}} for e in emails] + [{}]).orderBy("record_offset")
+    found = [r[0] for r in o.select(jsondoc.email_address(F.col("doc"))).collect()]
+    assert found == ["ann.é@example.test", None, None, None, None, "x@example.test", None]
+
+
 def test_sku_matching(spark):
     docs = [
         {"products": [{"sku": "542"}]}, {"products": [{"sku": 542}]}, {"products": [{"sku": "542 "}]},
