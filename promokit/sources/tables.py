@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from promokit.session import configure
+from promokit.session import configure, shared_dir
 
 # One delivered record of an order topic (plain or gzip feed).
 TOPIC_SCHEMA = T.StructType([
@@ -117,3 +117,21 @@ def land(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> T.Stru
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a table written by :func:`land` (also when it holds no rows)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def landed(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new table at ``path`` and read from there, so that the planner knows its true size."""
+    return read_landed(df.sparkSession, path, land(df, path))
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept on the cluster's shared storage.
+
+    Later steps read the stored rows, so a lost executor costs a re-read and
+    not a re-computation. The files go to ``spark.checkpoint.dir``; a session
+    without that setting gets a folder below its table warehouse.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint(eager=True)

@@ -74,7 +74,18 @@ def test_repeating_an_upsert_changes_nothing(spark):
     first = jobs.upsert_runs(topic, root, runs)
     second = jobs.upsert_runs(topic, root, runs, first)
     assert first != second
-    assert spark.read.parquet(first).collect() == spark.read.parquet(second).collect()
+    assert jobs.read_version(spark, first).collect() == jobs.read_version(spark, second).collect()
+
+
+def test_upsert_writes_only_the_days_of_its_run(spark):
+    topic = topic_rows(spark, [(0, d, ts(d), order_doc("C-1", ["542", "723"])) for d in range(1, 9)])
+    root = shared_dir(spark, "upsert_days")
+    whole = jobs.upsert_runs(topic, root, [(1, [dt.date(2026, 3, d) for d in range(1, 9)])])
+    touched = jobs.upsert_runs(topic, root, [(2, [dt.date(2026, 3, d) for d in (4, 5, 6)])], whole)
+    before, after = ({r.day.day: r.folder for r in spark.read.parquet(v).collect()} for v in (whole, touched))
+    assert {d for d in before if before[d] != after[d]} == {4, 5, 6} and len({*after}) == 8
+    rows = jobs.read_version(spark, touched).collect()
+    assert sorted((r.record_offset, r.updated_by) for r in rows) == [(d, 2 if d in (4, 5, 6) else 1) for d in range(1, 9)]
 
 
 def test_published_records_are_read_back(spark, folder_table):
