@@ -7,7 +7,8 @@ ranges, three adjacent ones forming a group, and there are enough groups that
 at least one holds at most one of the differing elements. That group minus the
 right one of its three ranges is identical in both sets. So every set emits,
 for each group, the three signatures that leave one range out, and similar
-sets share a signature. Sizes are cut into bands, each with its own number of
+sets share a signature. Sets of a few elements would leave most ranges empty;
+they take every element as a range and leave out as many as may differ. Sizes are cut into bands, each with its own number of
 groups; a set takes part in its own band and in all larger ones where a partner
 may be.
 
@@ -47,6 +48,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Ratio between the largest and the smallest set size of a band.
 BAND_RATIO = 1.25
+# Bands whose sets may differ in up to so many elements take every element as a range of its own.
+FEW_DIFFERENT = 2
 # Hash ranges in which the elements of a set are counted, up to 127 each, for the similarity bound.
 COUNT_RANGES = 64
 # Different words whose hashes a worker remembers before it starts afresh.
@@ -110,6 +113,17 @@ def band_groups(band: int, similarity: int) -> tuple[int, np.ndarray]:
     return spare, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
 
+def _without_few(mixed: np.ndarray, few: int) -> np.ndarray:
+    """Sums of ``mixed`` values with up to ``few`` (0 to 2) of them left out."""
+    sums = [mixed.sum(keepdims=True, dtype=np.uint64)]
+    if few > 0:
+        sums.append(sums[0] - mixed)
+    if few > 1:
+        first, second = np.triu_indices(len(mixed), 1)
+        sums.append(sums[0] - mixed[first] - mixed[second])
+    return np.concatenate(sums)
+
+
 def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """PartEnum signatures of a non-empty sorted set.
 
@@ -121,14 +135,18 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
     size, band, found = len(elements), 0, []
     while band_limits(band)[1] < size:
         band += 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements * _MULTIPLIER))])
+    mixed = mix(elements * _MULTIPLIER)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
     largest = 100 * size // similarity
     for number in count(band):
         low, high = band_limits(number)
         if number > band and largest < low:
             break
-        spare, limits = band_groups(number, similarity)
         different = most_different(size + min(high, largest), similarity)
+        if most_different(2 * high, similarity) <= FEW_DIFFERENT:
+            found.append(mix(_without_few(mixed, different) + mix(np.uint64([number << 40]) * _MULTIPLIER)))
+            continue
+        spare, limits = band_groups(number, similarity)
         groups = min((len(limits) + 1) // 3, different // 2 + 1 + spare)
         smallest = -(-similarity * size // 100) if number == band else size
         common = most_different(smallest + min(high, 100 * smallest // similarity), similarity) // 2 + 1 + spare
