@@ -8,9 +8,9 @@ at least one holds at most one of the differing elements. That group minus the
 right one of its three ranges is identical in both sets. So every set emits,
 for each group, the three signatures that leave one range out, and similar
 sets share a signature. Sets of a few elements would leave most ranges empty;
-they take every element as a range and leave out as many as may differ. Sizes are cut into bands, each with its own number of
-groups; a set takes part in its own band and in all larger ones where a partner
-may be.
+they take every element as a range and leave out as many as may differ. Sizes
+are cut into bands, each with its own number of groups; a set takes part in its
+own band and in all larger ones where a partner may be.
 
 The signatures only find candidates. Sizes and counts of elements by hash range
 give an exact upper bound of the similarity, and the surviving pairs are
@@ -92,8 +92,8 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mix(shingles))
 
 
-def most_different(sizes: int, similarity: int) -> int:
-    """The most elements by which two sets of ``sizes`` elements together may differ when linked."""
+def most_different(sizes, similarity: int):
+    """The most elements by which two sets of ``sizes`` elements together (a number or an array) may differ when linked."""
     return (100 - similarity) * sizes // (100 + similarity)
 
 
@@ -129,8 +129,8 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
 
     A signature of no elements says little, as many sets share it. It is left
     out unless so many groups of this set are nearly empty that the differences
-    to a partner could spoil all others. A smaller partner has fewer groups, so
-    only those count that every possible partner has too.
+    to a partner of some size could spoil all others. A smaller partner has
+    fewer groups, and only those count that both have.
     """
     size, band, found = len(elements), 0, []
     while band_limits(band)[1] < size:
@@ -148,8 +148,8 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
             continue
         spare, limits = band_groups(number, similarity)
         groups = min((len(limits) + 1) // 3, different // 2 + 1 + spare)
-        smallest = -(-similarity * size // 100) if number == band else size
-        common = most_different(smallest + min(high, 100 * smallest // similarity), similarity) // 2 + 1 + spare
+        partners = np.arange(low if number > band else -(-similarity * size // 100), min(high, largest) + 1)
+        theirs = most_different(partners + np.minimum(high, 100 * partners // similarity), similarity) // 2 + 1 + spare
         cuts = np.concatenate([[0], np.searchsorted(elements, limits), [size]])[:3 * groups + 1]
         parts = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, 3)
         counts = np.diff(cuts).reshape(groups, 3)
@@ -157,8 +157,9 @@ def signatures(elements: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray
         filled = counts.sum(axis=1, keepdims=True) > counts
         place = np.arange(3 * groups, dtype=np.uint64).reshape(groups, 3) + np.uint64(number << 40)
         signs = mix(left + mix(place * _MULTIPLIER))
-        to_spoil = filled[:common].all(axis=1).sum() + filled[:common].any(axis=1).sum()
-        found.append(signs[filled] if to_spoil > different else signs.ravel())
+        to_spoil = np.concatenate([[0], np.cumsum(filled.all(axis=1).astype(int) + filled.any(axis=1))])
+        enough = to_spoil[np.minimum(groups, theirs)] > most_different(size + partners, similarity)
+        found.append(signs[filled] if enough.all() else signs.ravel())
     return np.concatenate(found)
 
 
