@@ -4,9 +4,11 @@ A page is read as a sequence of words and tags. Words score positive and tags
 negative, and one linear scan finds the contiguous stretch with the largest
 sum. The weights come from labelled pages, those whose markup names its
 ``article`` or ``main`` element: a tag costs more the more often it stands
-outside that element. Elements that never belong to an article, by their name
-or by a word of their class or id, give their words no score, and are left out
-where they lie inside the stretch. A layout element around the article can have
+outside that element, but never more than a word, so tables and lists of other
+pages are no obstacle. Where a page marks its own article, tags inside it cost
+next to nothing and the article stays whole. Elements that never belong to an
+article, by their name or by what their class or id says, give their words no
+score, and are left out where they lie inside the stretch. A layout element around the article can have
 such a word too ("with-sidebar"); it hides nothing, only elements inside it do.
 
 Defined results: null, empty and wordless pages give an empty text; unclosed
@@ -32,6 +34,8 @@ from promokit.llm.tables import read_corpus
 
 # Bound of the labelled sample that the weights are learned from.
 LABELLED_PAGES = 512
+# Score of tags that may stand anywhere in an article; not zero, so that the shorter of equal stretches is taken.
+LEAST_COST = -1e-6
 
 # Comments, elements whose content is no markup, declarations, tags, text.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
@@ -40,11 +44,15 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 # Elements that hold no article text.
 LEFT_OUT = frozenset("nav aside footer head noscript template svg select button iframe dialog menu".split())
-# Words of a class, id or role that mark such an element, unless it is wrapped around the article; so does a form.
+# Words of a class, id or role that name such an element, unless it is wrapped around the article; so does a form.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs comment comments respond cookie cookies consent notice newsletter subscribe share sharing social "
     "related footer popup modal login search pagination".split())
+# Words that may stand beside them in one name ("comment-list"); others give it another sense ("related-work").
+NAME_PARTS = frozenset(
+    "area articles bar block bottom box button buttons container content group header icons inner item items js left "
+    "links list main outer page post posts right section site slot text title top unit widget wrap wrapper".split())
 # Elements within a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
@@ -76,9 +84,14 @@ def _ends(names: list[str]) -> dict[int, int]:
 
 
 def _left_out_name(name: str, attributes: str) -> bool:
-    """Whether an element is a form or has a class, id or role of elements without article text."""
-    named = re.split(r"[^a-z0-9]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
-    return name == "form" or not LEFT_OUT_NAMES.isdisjoint(named)
+    """Whether an element is a form or is named, by class, id or role, like those without article text."""
+    if name == "form":
+        return True
+    for named in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", named))
+        if not LEFT_OUT_NAMES.isdisjoint(words) and words <= LEFT_OUT_NAMES | NAME_PARTS:
+            return True
+    return False
 
 
 def _articles(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[tuple[int, int]]:
@@ -97,9 +110,8 @@ def _articles(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[t
     return inner or [(-1, len(parts))]
 
 
-def left_out(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[bool]:
-    """For each part of a page, whether it lies in an element that holds no article text."""
-    articles = _articles(parts, ends)
+def left_out(parts: list[tuple[str, str, str]], ends: dict[int, int], articles: list[tuple[int, int]]) -> list[bool]:
+    """For each part of a page with these ``articles``, whether it lies in an element that holds no article text."""
     words = list(accumulate((len(text.split()) for _, _, text in parts), initial=0))
 
     def wrapper(i: int) -> bool:
@@ -134,7 +146,7 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
             continue
         for i, (name, _, text) in enumerate(parts):
             (inside if start < i < ends[start] else outside)[name] += 1 if name else len(text.split())
-    weights = {name: min(-0.01, math.log((inside[name] + 1) / (outside[name] + 1))) for name in inside + outside}
+    weights = {name: min(LEAST_COST, math.log((inside[name] + 1) / (outside[name] + 1))) for name in inside + outside}
     weights[""] = max(1.0, math.log((inside[""] + 1) / (outside[""] + 1)))
     return weights
 
@@ -142,12 +154,19 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of a page's best-scoring stretch, blocks joined by single spaces."""
     parts = list(tokens(page or ""))
-    hidden = left_out(parts, _ends([name for name, _, _ in parts]))
+    ends = _ends([name for name, _, _ in parts])
+    articles = _articles(parts, ends)
+    free = left_out(parts, ends, articles)
+    hidden = free.copy()
+    for first, last in articles:
+        if first >= 0:
+            free[first:last + 1] = [True] * (last + 1 - first)
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
-    unknown = -weights[""]
+    # A tag costs a word at most, and half a word if no labelled page has it.
+    most, unknown = -weights[""], -weights[""] / 2
     for i, (name, _, text) in enumerate(parts):
         if name:
-            total += weights.get(name, unknown) if not hidden[i] else -0.01
+            total += LEAST_COST if free[i] else max(most, weights.get(name, unknown))
         elif not hidden[i]:
             total += weights[""] * len(text.split())
         if total <= 0:

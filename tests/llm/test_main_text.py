@@ -35,6 +35,29 @@ def test_layout_elements_do_not_hide_the_article():
         assert main_text.main_text(f"<html><body>{page}</body></html>", WEIGHTS) == text
 
 
+def long_article():
+    """An article made up for the test, with few words between long tables and lists, and its text."""
+    rows = "".join(f"<tr><td>{i}</td><td><img src=x>cell</td></tr>" for i in range(30))
+    items = "".join(f"<li><a href=/{i}>item</a></li>" for i in range(30))
+    article = (f"<h1>Title</h1><p>{'before ' * 100}</p><table><tbody>{rows}</tbody></table><figure><img src=y></figure>"
+               f"<p>between</p><ul>{items}</ul><section class='related-work'><h2>Related</h2><p>Others found this.</p></section>"
+               f"<p>{'after ' * 80}</p>")
+    text = re.sub("<[^>]+>", " ", article)
+    return article, " ".join(text.split())
+
+
+def test_articles_stay_whole(spark, data_dir):
+    weights = main_text.fit_weights(spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet"))
+    article, text = long_article()
+    menu = "<div><ul>" + "".join(f"<li><a href=/{i}>Menu entry</a></li>" for i in range(12)) + "</ul></div>"
+    for name in ("article", "main"):
+        page = f"<html><body>{menu}<{name}>{article}</{name}>{menu}</body></html>"
+        assert main_text.main_text(page, weights) == text
+    # Without an element that marks it, paragraphs around a table still belong together.
+    page = f"<body>{menu}<div><p>{'before ' * 100}</p><table><tr><td>1</td><td>two</td></tr></table><p>{'after ' * 80}</p></div>{menu}</body>"
+    assert main_text.main_text(page, weights) == " ".join(["before"] * 100 + ["1", "two"] + ["after"] * 80)
+
+
 def test_odd_pages():
     for page in [None, "", "<p>", "<!-- only a comment", "<script>never closed", "<nav><a>x</a></nav>"]:
         assert main_text.main_text(page, WEIGHTS) == ""
