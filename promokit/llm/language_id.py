@@ -15,7 +15,6 @@ language by name with margin 0; without labelled rows every text is ``und``.
 from __future__ import annotations
 
 import functools
-import re
 
 import pyarrow as pa
 import zstandard
@@ -24,9 +23,8 @@ from pyspark.sql import functions as F
 
 from promokit.llm.tables import read_corpus
 
-# Bounds of the training sample: texts of each language and characters taken from each of them.
-TEXTS_PER_LANGUAGE = 256
-CHARS_PER_TEXT = 500
+# Bound of the training sample: whole texts of each language.
+TEXTS_PER_LANGUAGE = 64
 # Compression level and bytes of a text compressed at a time.
 LEVEL = 5
 BLOCK_BYTES = 2048
@@ -36,7 +34,6 @@ UNKNOWN = "und"
 
 # Bytes of ASCII characters that are no letters; they say little about the language.
 _NO_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letters(text: str) -> bytes:
@@ -45,7 +42,7 @@ def letters(text: str) -> bytes:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  texts: int = TEXTS_PER_LANGUAGE, chars: int = CHARS_PER_TEXT) -> dict[str, bytes]:
+                  texts: int = TEXTS_PER_LANGUAGE) -> dict[str, bytes]:
     """A dictionary's content for every language label, from a bounded sample of its rows.
 
     The sample is the same in every run: texts fall into ``texts`` buckets by
@@ -54,9 +51,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     rows = rows.withColumn("hash", F.xxhash64("text"))
     chosen = rows.groupBy("lang", F.pmod("hash", F.lit(texts)).alias("bucket")).agg(F.min("hash").alias("hash"))
-    sample = (rows.join(chosen.select("lang", "hash"), ["lang", "hash"], "left_semi")
-              .select("lang", "hash", F.substring("text", 1, chars).alias("text")).distinct()
-              .orderBy("lang", "hash").collect())
+    sample = (rows.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi")
+              .select("lang", "hash", "text").dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").collect())
     parts: dict[str, list[bytes]] = {}
     for row in sample:
         parts.setdefault(row.lang, []).append(letters(row.text))
@@ -82,7 +78,7 @@ def classify(text: str | None, by_language: dict[str, zstandard.ZstdCompressor])
     The margin is the share by which the second-best size exceeds the best;
     the score maps it to 0.5 (no difference) up to 1.
     """
-    if not text or not by_language or not _LETTER.search(text):
+    if not text or not by_language or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, 0.0
     data = letters(text)
     sizes = sorted((sum(len(c.compress(data[i:i + BLOCK_BYTES])) for i in range(0, len(data), BLOCK_BYTES)), lang)
