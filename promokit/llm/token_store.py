@@ -22,7 +22,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
-from itertools import filterfalse
+from itertools import batched, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ from promokit.sources.tables import land
 BLOCK_IDS = 1 << 16
 # Words whose ids a worker remembers before it starts afresh.
 MAX_WORDS = 800_000
+# Texts whose new words go to the tokenizer in one call.
+TEXTS_AT_ONCE = 128
 
 STORE_SCHEMA = ("part int, start long, n_ids long, bits int, payload binary, "
                 "doc_ids array<long>, doc_lengths array<long>")
@@ -78,17 +80,17 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit integers."""
-        words = text.lower().split()
-        new = set(filterfalse(self.known.__contains__, words))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian 32-bit integers; new words of all texts are encoded together."""
+        split = [text.lower().split() for text in texts]
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         if len(self.known) + len(new) > MAX_WORDS:
             self.known.clear()
-            new = set(words)
+            new = set(chain.from_iterable(split))
         texts = [word.decode() for word in new]
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=2)
@@ -121,13 +123,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                                               ["part", "start", "n_ids", "bits", "payload", "doc_ids", "doc_lengths"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary())):
-                coded.append(encoder.encode(text.as_py() or b"") + end)
-                doc_ids.append(doc_id)
-                size += len(coded[-1]) // 4
-                if size >= block_ids:
-                    yield block()
-                    start, size, coded, doc_ids = start + size, 0, [], []
+            for rows in batched(zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary())), TEXTS_AT_ONCE):
+                for (doc_id, _), ids in zip(rows, encoder.encode([text.as_py() or b"" for _, text in rows])):
+                    coded.append(ids + end)
+                    doc_ids.append(doc_id)
+                    size += len(coded[-1]) // 4
+                    if size >= block_ids:
+                        yield block()
+                        start, size, coded, doc_ids = start + size, 0, [], []
         if coded:
             yield block()
 
