@@ -20,9 +20,10 @@ _ZERO = np.uint16(65535)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
-    """Probabilities as 16-bit steps of their negative binary logarithm; the last code is zero."""
+    """Probabilities as 16-bit steps of their negative binary logarithm; only zero itself gets the last code."""
     with np.errstate(divide="ignore"):
-        return np.minimum(np.rint(-np.log2(probabilities) * _STEPS), 65535).astype(np.uint16)
+        steps = np.minimum(np.rint(-np.log2(probabilities) * _STEPS), 65534)
+    return np.where(probabilities == 0, _ZERO, steps.astype(np.uint16))
 
 
 def restored(codes: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promokit.llm import ngram_scores
+from promokit.llm import ngram_scores, ngram_trie
 from promokit.llm.ngram_trie import DISCOUNT, TrieLevel, elias_fano, elias_fano_get, restored
 from tests.llm.corpus import documents, odd_rows, sentence
 
@@ -86,3 +86,9 @@ def test_default_model_tells_contexts_of_two_words_apart(spark):
     found = ngram_scores.score_texts(documents(spark, rows), F.col("doc_id") % 3 == 0).collect()
     score = {r.doc_id: r.score for r in found if r.held_out}
     assert score[0] > score[3] + 1
+
+
+def test_tiny_probabilities_are_not_rounded_to_zero():
+    """As after a context that was seen billions of times with few successors."""
+    tiny = ngram_trie.restored(ngram_trie.quantise(np.array([0.0, 1e-30, 1.5 / 8e9, 2.0**-32, 1.0])))
+    assert tiny[0] == 0 and (tiny[1:] > 0).all() and tiny[-1] == 1
