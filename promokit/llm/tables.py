@@ -1,4 +1,4 @@
-"""Reading corpus tables and cutting lineage for the corpus operators."""
+"""Reading corpus tables and picking their rows for the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promokit.session import shared_dir
+from promokit.sources.tables import durable
 
 
 # Most ids (8 bytes each) that are sent to every executor to pick rows; more are joined by shuffling.
@@ -19,19 +19,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept on the cluster's shared storage.
-
-    Later steps read the stored rows, so a lost executor costs a re-read and
-    not a re-computation. The files go to ``spark.checkpoint.dir``; a session
-    without that setting gets a folder below its table warehouse.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` computed once, and marked for broadcast if it has at most ``BROADCAST_IDS`` rows; its rows must be short."""
     df = durable(df)
