@@ -14,7 +14,8 @@ own band and in all larger ones where a partner may be.
 
 The signatures only find candidates. Sizes and counts of elements by hash range
 give an exact upper bound of the similarity, and the surviving pairs are
-compared element by element.
+compared element by element. Sets that share signatures meet in common places
+for that, so that a set travels once to a place and not once for each pair.
 
 To keep groups of near copies from turning into all their pairs, a set is first
 compared only with the one that it shares most signatures with, among the least
@@ -40,7 +41,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promokit.llm.tables import by_ids, durable, read_corpus
+from promokit.llm.tables import broadcast_if_small, by_ids, durable, read_corpus
 from promokit.operators.components import components
 
 SHINGLE_WORDS = 5
@@ -54,6 +55,10 @@ FEW_DIFFERENT = 2
 COUNT_RANGES = 64
 # Different words whose hashes a worker remembers before it starts afresh.
 MAX_WORDS = 100_000
+# Elements, 8 bytes each, of the sets that are compared in one place.
+PLACE_ELEMENTS = 1 << 17
+# Partners with which a set is compared at a time.
+PARTNERS = 64
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -258,37 +263,85 @@ def _may_link(similarity: int) -> Column:
 
 
 def _sides(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return tuple(sets.select(F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"),
-                             F.col("counts").alias(f"counts_{side}")) for side in "ab")
+    return tuple(sets.select(F.col("set_key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in (
+        "size", "counts", "place"))) for side in "ab")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) of set keys whose sets are similar enough."""
-    pairs = durable(pairs)
-    needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    owners = needed.join(sets.select("set_key", "doc_id"), "set_key").select("doc_id").distinct()
+def _placed(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``sets`` that share signatures, each with the place where it is compared.
+
+    Sets with the same least pivot have one place, or several if they are many.
+    """
+    sets = durable(sets.join(shared.groupBy("set_key").agg(F.min("pivot").alias("label")), "set_key"))
+    parts = F.ceil(F.sum("size") / PLACE_ELEMENTS)
+    large = broadcast_if_small(sets.groupBy("label").agg(parts.alias("parts")).filter("parts > 1"))
+    part = F.pmod(F.xxhash64("set_key"), F.coalesce("parts", F.lit(1)))
+    return sets.join(large, "label", "left").withColumn("place", F.xxhash64("label", part)).drop("label", "parts")
+
+
+def _cell() -> Column:
+    """Where the sets of a pair meet."""
+    return F.xxhash64(F.least("place_a", "place_b"), F.greatest("place_a", "place_b")).alias("cell")
+
+
+def _elements(words: int):
+    """Keys and elements of the texts' sets."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
+            keys = np.array([xxhash.xxh3_64_intdigest(elements) for elements in found], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found, pa.binary())],
+                                             ["set_key", "elements"])
 
-    @F.arrow_udf("binary")
-    def elements(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), words).tobytes() for text in texts], pa.binary())
+    return sets
 
-    @F.arrow_udf("long")
-    def key(sets: pa.Array) -> pa.Array:
-        return pa.array(np.array([xxhash.xxh3_64_intdigest(s.as_py()) for s in sets], np.uint64).view(np.int64))
 
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(left, right):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            common = np.intersect1d(a, b, assume_unique=True).size
-            found.append(100 * common >= similarity * (len(a) + len(b) - common))
-        return pa.array(found, pa.bool_())
+def _compared(similarity: int):
+    """Links among the pairs of each cell, whose sets come before its pairs."""
 
-    whole = by_ids(docs, owners, "doc_id", "left_semi").select(elements("text").alias("elements"))
-    whole = durable(whole.select(key("elements").alias("set_key"), "elements"))
-    left, right = (whole.select(F.col("set_key").alias(s), F.col("elements").alias(f"elements_{s}")) for s in "ab")
-    return pairs.join(left, "a").join(right, "b").filter(linked("elements_a", "elements_b")).select("a", "b")
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, sets = None, {}
+        for batch in batches:
+            cells, left = batch.column("cell").to_numpy(), batch.column("a").to_numpy()
+            right = batch.column("b").fill_null(0).to_numpy()
+            is_pair = batch.column("elements").is_null().to_numpy(zero_copy_only=False)
+            new = (np.diff(cells) != 0) | (np.diff(left) != 0) | ~is_pair[1:]
+            starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(cells)]]) if len(cells) else []
+            linked = np.zeros(len(cells), bool)
+            for start, end in zip(starts[:-1], starts[1:]):
+                if cells[start] != cell:
+                    cell, sets = cells[start], {}
+                if not is_pair[start]:
+                    sets[left[start]] = np.frombuffer(batch.column("elements")[start].as_py(), np.uint64)
+                    continue
+                own = sets[left[start]]
+                for a in range(start, end, PARTNERS):
+                    part = slice(a, min(end, a + PARTNERS))
+                    others = [sets[b] for b in right[part]]
+                    sizes, joined = np.array([len(o) for o in others]), np.concatenate(others)
+                    same = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                    common = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+                    linked[part] = 100 * common >= similarity * (len(own) + sizes - common)
+            yield pa.RecordBatch.from_arrays([pa.array(left[linked]), pa.array(right[linked])], ["a", "b"])
+
+    return links
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Those of the candidate ``pairs`` (a, b, cell) of set keys whose sets are similar enough.
+
+    A set is sent once to each cell that compares it, not once for each pair.
+    """
+    pairs = durable(pairs)
+    wanted = broadcast_if_small(pairs.select("cell", F.explode(F.array("a", "b")).alias("set_key")).distinct())
+    owners = wanted.select("set_key").distinct().join(sets.select("set_key", "doc_id"), "set_key")
+    whole = by_ids(docs, owners.select("doc_id"), "doc_id", "left_semi").select("text")
+    whole = whole.mapInArrow(_elements(words), "set_key long, elements binary").join(wanted, "set_key")
+    rows = whole.select("cell", F.col("set_key").alias("a"), F.lit(None).cast("long").alias("b"), "elements").unionAll(
+        pairs.select("cell", "a", "b", F.lit(None).cast("binary")))
+    return (rows.repartition("cell").sortWithinPartitions("cell", F.col("elements").isNull(), "a")
+            .mapInArrow(_compared(similarity), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -306,11 +359,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = (found.filter("counts is not null").groupBy("set_key", "size", "counts")
             .agg(F.min("doc_id").alias("doc_id")))
     shared = found.filter("signature is not null").select("signature", "set_key", "pivot")
+    sets = durable(_placed(sets, shared))
 
     side_a, side_b = _sides(sets)
     near = (shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("b"), "pivot").agg(F.count("*").alias("n"))
             .groupBy("b").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("a")))
-    near = near.join(side_a, "a").join(side_b, "b").filter(_may_link(similarity)).select("a", "b")
+    near = near.join(side_a, "a").join(side_b, "b").filter(_may_link(similarity)).select("a", "b", _cell())
     links = durable(_verified(docs, near, sets, words, similarity))
     merged = components(links)
 
@@ -323,10 +377,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("members", "n").agg(F.min("signature").alias("signature")))
     placed = placed.join(split.select("signature"), "signature", "left_semi").join(sets.drop("doc_id"), "set_key")
     left, right = (placed.select("signature", *(F.col(c).alias(f"{n}{s}") for c, n in (
-        ("set_key", ""), ("component", "component_"), ("size", "size_"), ("counts", "counts_")))) for s in "ab")
+        ("set_key", ""), ("component", "component_"), ("size", "size_"), ("counts", "counts_"),
+        ("place", "place_")))) for s in "ab")
     apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-    far = left.join(right, "signature").filter(apart & _may_link(similarity)).select("a", "b").distinct()
-    more = _verified(docs, far.join(near, ["a", "b"], "left_anti"), sets, words, similarity)
+    far = left.join(right, "signature").filter(apart & _may_link(similarity)).select("a", "b", _cell()).distinct()
+    more = _verified(docs, far.join(near.select("a", "b"), ["a", "b"], "left_anti"), sets, words, similarity)
     merged = components(links.union(more))
 
     named = (documents.groupBy("set_key").agg(F.min("doc_id").alias("least"))
