@@ -4,8 +4,10 @@ The model covers every training document and grows with them, so no machine
 holds it whole. Documents are read in blocks. A block sends each of its
 different n-grams once, with its count in training documents, to the shard of
 the n-gram's first word. A shard adds up the counts of all blocks, builds its
-levels of the trie and answers each block in the order of its request. The
-block then puts the probabilities of its words together:
+levels of the trie and answers each block in the order of its request. A
+context is itself an n-gram that the block has sent to the same shard, so a
+request only says how many n-grams continue each one of the level before, and a
+context's backoff is answered once. The block then puts the probabilities of its words together:
 
     p(w | context) = p_n(w | context) + backoff(context) * p(w | shorter context)
 
@@ -124,26 +126,31 @@ def _requests(shards: int, order: int):
                            "counts": _packed(counts[a:b])}
                           for s, (a, b) in enumerate(zip(limits, limits[1:])) if b > a], ROW_SCHEMA)
 
-            ids = np.concatenate([[_START], hashes])
             for level, (context, word, ending) in enumerate(_ngrams(tokens, lengths, order), 2):
                 counts = np.bincount(ending, training, len(word)).astype(np.uint32)
+                runs = np.bincount(context, minlength=len(shard_of)).astype(np.uint32)
+                contexts = np.searchsorted(shard_of, np.arange(shards + 1))
                 shard_of_gram = shard_of[context]
                 limits = np.searchsorted(shard_of_gram, np.arange(shards + 1))
                 requests = []
                 for s, (a, b) in enumerate(zip(limits, limits[1:])):
                     if b > a:
-                        heads, runs = np.unique(context[a:b], return_counts=True)
                         requests.append({
-                            "shard": s, "block": block, "level": level, "heads": _packed(ids[heads]),
-                            "runs": _packed(runs.astype(np.uint32)), "counts": _packed(counts[a:b]),
+                            "shard": s, "block": block, "level": level,
+                            "runs": _packed(runs[contexts[s]:contexts[s + 1]]), "counts": _packed(counts[a:b]),
                             "words": _packed(hashes[word[a:b]].astype(np.uint32))})
                 yield _arrow(requests, ROW_SCHEMA)
-                ids = np.concatenate([[_START], mix(ids[context] * _MULTIPLIER + hashes[word])])
                 shard_of = np.concatenate([[0], shard_of_gram])
 
     return rows
 
 
+def _contexts(shard: int, grams: np.ndarray | None) -> np.ndarray:
+    """Hashes of a block's contexts in a shard: its n-grams of the level before, in the first shard after a text's start."""
+    grams = np.empty(0, np.uint64) if grams is None else grams
+    return grams if shard else np.concatenate([[_START], grams])
+
+
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build a shard's levels from all requests, then answer each request; pass the blocks' words on."""
     by_level: dict[int, list[dict]] = defaultdict(list)
@@ -153,25 +160,35 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _arrow([row], ANSWER_SCHEMA)
             else:
                 by_level[row["level"]].append(row)
+    # Per block, the hashes of the n-grams of the level before.
+    known: dict[int, np.ndarray] = {}
     for level, rows in sorted(by_level.items()):
-        heads = [_unpacked(row["heads"], np.uint64) for row in rows]
         counts = np.concatenate([_unpacked(row["counts"], np.uint32) for row in rows])
         total = {}
         if level == 1:
+            heads = [_unpacked(row["heads"], np.uint64) for row in rows]
+            known = {row["block"]: h for row, h in zip(rows, heads)}
             _, word = np.unique(np.concatenate(heads), return_inverse=True)
             sums = np.bincount(word, counts).astype(np.int64)
-            first, second = sums[word], None
+            first = sums[word]
             total = {"n_tokens": int(sums.sum()), "n_words": int((sums > 0).sum())}
             sizes = [len(h) for h in heads]
         else:
-            contexts = np.concatenate([np.repeat(h, _unpacked(row["runs"], np.uint32)) for h, row in zip(heads, rows)])
+            runs = [_unpacked(row["runs"], np.uint32) for row in rows]
+            contexts = np.concatenate([np.repeat(_contexts(row["shard"], known.get(row["block"])), r)
+                                       for row, r in zip(rows, runs)])
             parts = [_unpacked(row["words"], np.uint32) for row in rows]
             words, sizes = np.concatenate(parts), [len(p) for p in parts]
             first, second = TrieLevel.build(contexts, words, counts).query(contexts, words)
+            grams = np.split(mix(contexts * _MULTIPLIER + words), np.cumsum(sizes)[:-1])
+            known = {row["block"]: g for row, g in zip(rows, grams)}
         ends = np.cumsum(sizes)
-        for row, a, b in zip(rows, ends - sizes, ends):
-            yield _arrow([{"shard": row["shard"], "block": row["block"], "level": level, "first": _packed(first[a:b]),
-                           "second": None if second is None else _packed(second[a:b]), **total}], ANSWER_SCHEMA)
+        for i, (row, a, b) in enumerate(zip(rows, ends - sizes, ends)):
+            answer = {"shard": row["shard"], "block": row["block"], "level": level, "first": _packed(first[a:b]), **total}
+            if level > 1:
+                used = runs[i][runs[i] > 0].astype(np.int64)
+                answer["second"] = _packed(second[a:b][np.cumsum(used) - used])
+            yield _arrow([answer], ANSWER_SCHEMA)
             total = {}
 
 
@@ -193,9 +210,10 @@ def _block_scores(train_tokens: int, train_words: int, order: int):
         counts = answer(1, "first", np.int64)[tokens]
         base = (counts + 1) / (train_tokens + train_words + 1)
         chance = base
-        for level, (_, _, ending) in enumerate(_ngrams(tokens, lengths, order), 2):
+        for level, (context, _, ending) in enumerate(_ngrams(tokens, lengths, order), 2):
             seen, backoff = answer(level, "first", np.uint16), answer(level, "second", np.uint16)
-            chance = restored(seen)[ending] + restored(backoff)[ending] * chance
+            context = np.cumsum(np.diff(context, prepend=context[0]) != 0)
+            chance = restored(seen)[ending] + restored(backoff)[context[ending]] * chance
         starts = np.cumsum(lengths) - lengths
         return pa.table({
             "doc_id": pa.array(own["doc_ids"], pa.int64()), "held_out": pa.array(own["held_out"], pa.bool_()),
