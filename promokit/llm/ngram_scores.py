@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from promokit.llm.jaccard_join import mix
 from promokit.llm.ngram_trie import TrieLevel, restored
-from promokit.llm.tables import durable, read_corpus
+from promokit.llm.tables import read_corpus
 
 # Longest n-grams of the model.
 ORDER = 3
@@ -95,7 +95,7 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tup
 ROW_SCHEMA = ("shard int, block long, level int, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
               "tokens binary, heads binary, runs binary, words binary, counts binary")
 ANSWER_SCHEMA = ("shard int, block long, level int, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
-                 "tokens binary, first binary, second binary, n_tokens long, n_words long")
+                 "tokens binary, first binary, second binary")
 
 
 def _arrow(rows: list[dict], schema: str) -> pa.RecordBatch:
@@ -105,6 +105,14 @@ def _arrow(rows: list[dict], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema([(name, types[kind]) for name, kind in fields]))
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's different words, hashed, with their counts."""
+    for batch in batches:
+        if len(batch):
+            tokens, _, hashes = _numbered([text.as_py() or b"" for text in batch.column("text").cast(pa.binary())], 1)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(tokens))], ["word", "n"])
+
+
 def _requests(shards: int, order: int):
     """A block's words, and its different n-grams with their training counts for each shard."""
 
@@ -164,14 +172,12 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[int, np.ndarray] = {}
     for level, rows in sorted(by_level.items()):
         counts = np.concatenate([_unpacked(row["counts"], np.uint32) for row in rows])
-        total = {}
         if level == 1:
             heads = [_unpacked(row["heads"], np.uint64) for row in rows]
             known = {row["block"]: h for row, h in zip(rows, heads)}
             _, word = np.unique(np.concatenate(heads), return_inverse=True)
             sums = np.bincount(word, counts).astype(np.int64)
             first = sums[word]
-            total = {"n_tokens": int(sums.sum()), "n_words": int((sums > 0).sum())}
             sizes = [len(h) for h in heads]
         else:
             runs = [_unpacked(row["runs"], np.uint32) for row in rows]
@@ -184,12 +190,11 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = {row["block"]: g for row, g in zip(rows, grams)}
         ends = np.cumsum(sizes)
         for i, (row, a, b) in enumerate(zip(rows, ends - sizes, ends)):
-            answer = {"shard": row["shard"], "block": row["block"], "level": level, "first": _packed(first[a:b]), **total}
+            answer = {"shard": row["shard"], "block": row["block"], "level": level, "first": _packed(first[a:b])}
             if level > 1:
                 used = runs[i][runs[i] > 0].astype(np.int64)
                 answer["second"] = _packed(second[a:b][np.cumsum(used) - used])
             yield _arrow([answer], ANSWER_SCHEMA)
-            total = {}
 
 
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
@@ -235,8 +240,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     requests = rows.mapInArrow(_requests(shards, order), ROW_SCHEMA)
-    answers = durable(requests.repartitionById(shards, F.col("shard")).mapInArrow(_answers, ANSWER_SCHEMA))
-    total = answers.agg(F.sum("n_tokens").alias("tokens"), F.sum("n_words").alias("words")).first()
+    answers = requests.repartitionById(shards, F.col("shard")).mapInArrow(_answers, ANSWER_SCHEMA)
+    # Counted beforehand, so that the answers need not be stored until all are there.
+    words = rows.filter("not held_out").select("text").mapInArrow(_word_counts, "word long, n long")
+    total = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
     return answers.groupBy("block").applyInArrow(
         _block_scores(total.tokens or 0, total.words or 0, order), SCORE_SCHEMA)
 
