@@ -7,7 +7,9 @@ the n-gram's first word. A shard adds up the counts of all blocks, builds its
 levels of the trie and answers each block in the order of its request. A
 context is itself an n-gram that the block has sent to the same shard, so a
 request only says how many n-grams continue each one of the level before, and a
-context's backoff is answered once. The block then puts the probabilities of its words together:
+context's backoff is answered once. Every shard also tells every block how many
+training words it holds, which add up to the size of the corpus. The block then
+puts the probabilities of its words together:
 
     p(w | context) = p_n(w | context) + backoff(context) * p(w | shorter context)
 
@@ -95,7 +97,7 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tup
 ROW_SCHEMA = ("shard int, block long, level int, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
               "tokens binary, heads binary, runs binary, words binary, counts binary")
 ANSWER_SCHEMA = ("shard int, block long, level int, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
-                 "tokens binary, first binary, second binary")
+                 "tokens binary, first binary, second binary, training long, distinct long")
 
 
 def _arrow(rows: list[dict], schema: str) -> pa.RecordBatch:
@@ -105,14 +107,6 @@ def _arrow(rows: list[dict], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema([(name, types[kind]) for name, kind in fields]))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's different words, hashed, with their counts."""
-    for batch in batches:
-        if len(batch):
-            tokens, _, hashes = _numbered([text.as_py() or b"" for text in batch.column("text").cast(pa.binary())], 1)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(tokens))], ["word", "n"])
-
-
 def _requests(shards: int, order: int):
     """A block's words, and its different n-grams with their training counts for each shard."""
 
@@ -132,7 +126,7 @@ def _requests(shards: int, order: int):
             counts = np.bincount(tokens, training, len(hashes)).astype(np.uint32)
             yield _arrow([{"shard": s, "block": block, "level": 1, "heads": _packed(hashes[a:b]),
                            "counts": _packed(counts[a:b])}
-                          for s, (a, b) in enumerate(zip(limits, limits[1:])) if b > a], ROW_SCHEMA)
+                          for s, (a, b) in enumerate(zip(limits, limits[1:]))], ROW_SCHEMA)
 
             for level, (context, word, ending) in enumerate(_ngrams(tokens, lengths, order), 2):
                 counts = np.bincount(ending, training, len(word)).astype(np.uint32)
@@ -178,6 +172,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, word = np.unique(np.concatenate(heads), return_inverse=True)
             sums = np.bincount(word, counts).astype(np.int64)
             first = sums[word]
+            totals = {"training": int(sums.sum()), "distinct": int(np.count_nonzero(sums))}
             sizes = [len(h) for h in heads]
         else:
             runs = [_unpacked(row["runs"], np.uint32) for row in rows]
@@ -191,7 +186,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(sizes)
         for i, (row, a, b) in enumerate(zip(rows, ends - sizes, ends)):
             answer = {"shard": row["shard"], "block": row["block"], "level": level, "first": _packed(first[a:b])}
-            if level > 1:
+            if level == 1:
+                answer.update(totals)
+            else:
                 used = runs[i][runs[i] > 0].astype(np.int64)
                 answer["second"] = _packed(second[a:b][np.cumsum(used) - used])
             yield _arrow([answer], ANSWER_SCHEMA)
@@ -201,12 +198,13 @@ SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, tra
                 "score double")
 
 
-def _block_scores(train_tokens: int, train_words: int, order: int):
+def _block_scores(order: int):
     """Scores of a block's documents from its words and the shards' answers."""
 
     def scores(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda row: (row["level"], row["shard"]))
         own = rows[0]
+        train_tokens, train_words = (sum(row[name] for row in rows if row["level"] == 1) for name in ("training", "distinct"))
         tokens, lengths = _unpacked(own["tokens"], np.uint32).astype(np.int64), np.array(own["lengths"])
 
         def answer(level: int, name: str, dtype: type) -> np.ndarray:
@@ -241,11 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     requests = rows.mapInArrow(_requests(shards, order), ROW_SCHEMA)
     answers = requests.repartitionById(shards, F.col("shard")).mapInArrow(_answers, ANSWER_SCHEMA)
-    # Counted beforehand, so that the answers need not be stored until all are there.
-    words = rows.filter("not held_out").select("text").mapInArrow(_word_counts, "word long, n long")
-    total = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    return answers.groupBy("block").applyInArrow(
-        _block_scores(total.tokens or 0, total.words or 0, order), SCORE_SCHEMA)
+    return answers.groupBy("block").applyInArrow(_block_scores(order), SCORE_SCHEMA)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
