@@ -79,6 +79,16 @@ def _numbered(texts: list[bytes], shards: int) -> tuple[np.ndarray, np.ndarray,
     return place[np.concatenate(numbers)], np.array([len(n) for n in numbers]), hashes[order]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and each key's place among them; ``np.unique`` takes twice the memory."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return keys[new], places
+
+
 def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For n = 2 to ``order``: the different n-grams as (context, word), and which of them ends at each token.
 
@@ -88,10 +98,16 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tup
     starts = np.cumsum(lengths) - lengths
     size, ending = int(tokens.max()) + 1, tokens
     for _ in range(2, order + 1):
-        context = np.concatenate([[0], ending[:-1] + 1])
-        context[starts] = 0
-        grams, ending = np.unique(context * size + tokens, return_inverse=True)
-        yield *np.divmod(grams, size), ending
+        keys = np.zeros(len(tokens), np.int64)
+        keys[1:] = ending[:-1]
+        keys[1:] += 1
+        keys[starts] = 0
+        keys *= size
+        keys += tokens
+        keys, ending = _distinct(keys)
+        context, word = np.divmod(keys, size)
+        del keys
+        yield context, word, ending
 
 
 ROW_SCHEMA = ("shard int, block long, level int, doc_ids array<long>, held_out array<boolean>, lengths array<int>, "
@@ -194,6 +210,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _arrow([answer], ANSWER_SCHEMA)
 
 
+# Tokens whose probabilities are put together at a time.
+_PIECE = 1 << 18
+
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                 "score double")
 
@@ -205,18 +224,21 @@ def _block_scores(order: int):
         rows = sorted(table.to_pylist(), key=lambda row: (row["level"], row["shard"]))
         own = rows[0]
         train_tokens, train_words = (sum(row[name] for row in rows if row["level"] == 1) for name in ("training", "distinct"))
-        tokens, lengths = _unpacked(own["tokens"], np.uint32).astype(np.int64), np.array(own["lengths"])
+        tokens, lengths = _unpacked(own["tokens"], np.uint32).view(np.int32), np.array(own["lengths"])
 
         def answer(level: int, name: str, dtype: type) -> np.ndarray:
             return np.concatenate([_unpacked(row[name], dtype) for row in rows if row["level"] == level])
 
         counts = answer(1, "first", np.int64)[tokens]
         base = (counts + 1) / (train_tokens + train_words + 1)
-        chance = base
+        chance = base.copy()
         for level, (context, _, ending) in enumerate(_ngrams(tokens, lengths, order), 2):
             seen, backoff = answer(level, "first", np.uint16), answer(level, "second", np.uint16)
-            context = np.cumsum(np.diff(context, prepend=context[0]) != 0)
-            chance = restored(seen)[ending] + restored(backoff)[context[ending]] * chance
+            backoff = backoff[np.cumsum(np.diff(context, prepend=context[0]) != 0, dtype=np.int32)]
+            for start in range(0, len(tokens), _PIECE):
+                piece = slice(start, start + _PIECE)
+                chance[piece] *= restored(backoff[ending[piece]])
+                chance[piece] += restored(seen[ending[piece]])
         starts = np.cumsum(lengths) - lengths
         return pa.table({
             "doc_id": pa.array(own["doc_ids"], pa.int64()), "held_out": pa.array(own["held_out"], pa.bool_()),
