@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promokit.functions import clock, jsondoc
 from promokit.operators import orders as ops
+from promokit.operators.pairs import BLOCK, sku_pairs
 from promokit.plans import promotion
 from promokit.plans.quality import keyed_days, payload_sizes
 from promokit.sources.tables import read_order_topic
@@ -40,25 +41,7 @@ def sku_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if("first_in_order").alias("orders"))
 
 
-def _pair_blocks(groups: DataFrame, block: int) -> DataFrame:
-    """Unordered SKU pairs of each group's sorted SKU array, generated block by block.
-
-    A group's SKUs are cut into blocks of ``block``; every (i, j) block pair
-    with i <= j becomes its own row, so one large group's pairs spread over
-    many tasks instead of one.
-    """
-    nb = F.ceil(F.size("skus") / F.lit(block)).cast("int")
-    units = groups.select("*", F.explode(F.sequence(F.lit(0), nb - 1)).alias("bi"))
-    units = units.select("*", F.explode(F.sequence(F.col("bi"), nb - 1)).alias("bj"))
-    units = units.repartition("customer_key", "day", "bi", "bj")
-    left = F.slice("skus", F.col("bi") * block + 1, block)
-    right = F.slice("skus", F.col("bj") * block + 1, block)
-    pairs = F.flatten(F.transform(left, lambda x: F.transform(
-        F.filter(right, lambda y: x < y), lambda y: F.struct(x.alias("sku_1"), y.alias("sku_2")))))
-    return units.select("customer_key", "day", F.explode(pairs).alias("pr")).select("customer_key", "day", "pr.*")
-
-
-def sku_pair_cooccurrence(spark: SparkSession, base_dir: str, min_days: int = 3, block: int = 256) -> DataFrame:
+def sku_pair_cooccurrence(spark: SparkSession, base_dir: str, min_days: int = 3, block: int = BLOCK) -> DataFrame:
     """SKU pairs bought by one customer on one UTC day in at least ``min_days`` customer-days.
 
     Exact pruning first: a pair can reach ``min_days`` only if each SKU alone
@@ -70,7 +53,7 @@ def sku_pair_cooccurrence(spark: SparkSession, base_dir: str, min_days: int = 3,
     frequent = held.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_days).select("sku")
     kept = held.join(frequent, "sku")
     groups = kept.groupBy("customer_key", "day").agg(F.array_sort(F.collect_list("sku")).alias("skus"))
-    pairs = _pair_blocks(groups.where(F.size("skus") >= 2), block)
+    pairs = sku_pairs(groups, ["customer_key", "day"], block)
     per_customer = pairs.groupBy("sku_1", "sku_2", "customer_key").agg(F.count(F.lit(1)).alias("d"))
     return (per_customer.groupBy("sku_1", "sku_2")
             .agg(F.sum("d").alias("customer_days"), F.count(F.lit(1)).alias("customers"))

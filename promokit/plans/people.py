@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +54,8 @@ def promo_person_job(spark: SparkSession, base_dir: str, sku_a: str = DEFAULT_SK
     return rule.qualifying(named.where("person is not null"), group=("person", "day"), columns=columns)
 
 
-def promo_mailing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each address at most once per campaign and local day, with the order that earned the mail.
-
-    That is the order which completed the pair of its customer, the first one
-    in arrival order where several customers share the address. Completing
-    orders without an address are written to a table of their own.
-    """
+def earned_mails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each address at most once per campaign and local day, with the arrival position and customer of its order."""
     orders = ops.with_skus(ops.topic_orders(read_order_topic(spark, base_dir)))
     orders = orders.where(~F.col("customer_key").isin(*POOLED_KEYS)).withColumns({
         "email": jsondoc.email_address(F.col("doc")),
@@ -66,5 +65,55 @@ def promo_mailing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     land(hits.where("email is null").drop("email", "first_name"), shared_dir(spark, "no_address"))
     earned = F.struct(*ops.ARRIVAL, "customer_key", "first_name")
     mails = hits.where("email is not null").groupBy("campaign_id", "day", "email").agg(F.min(earned).alias("order"))
-    return mails.select("campaign_id", "day", "email", "order.customer_key", "order.first_name",
-                        "order.topic_partition", "order.record_offset")
+    return mails.select("campaign_id", "day", "email", "order.*")
+
+
+def promo_mailing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each address at most once per campaign and local day, with the order that earned the mail.
+
+    That is the order which completed the pair of its customer, the first one
+    in arrival order where several customers share the address. Completing
+    orders without an address are written to a table of their own.
+    """
+    return earned_mails(spark, base_dir).select("campaign_id", "day", "email", "customer_key", "first_name",
+                                                "topic_partition", "record_offset")
+
+
+def _spaced(wait: int):
+    """Decide sorted mails one after another; only the last mail sent is remembered."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        address = last = None
+        for batch in batches:
+            sent, before = [], []
+            for email, at in zip(batch.column("email").to_pylist(), batch.column("at").to_pylist()):
+                if email != address:
+                    address, last = email, None
+                before.append(last)
+                sent.append(last is None or at - last >= wait)
+                if sent[-1]:
+                    last = at
+            yield batch.append_column("sent", pa.array(sent, pa.bool_())).append_column("last", pa.array(before, pa.int64()))
+
+    return decide
+
+
+def schedule_mails(mails: DataFrame, wait: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Mark which ``mails`` (campaign_id, day, email, mail_ts) are ``sent`` if an address rests for ``wait`` after each.
+
+    The mails of an address are decided by ``mail_ts``, then ``campaign_id``;
+    one that is not sent does not prolong the rest. Whether a mail is sent
+    depends on all before it, so each address is read in order by one task,
+    which holds one batch of rows at a time.
+    """
+    rows = mails.select("campaign_id", "day", "email", F.unix_micros("mail_ts").alias("at"))
+    rows = rows.repartition("email").sortWithinPartitions("email", "at", "campaign_id", "day")
+    decided = rows.mapInArrow(_spaced(wait // dt.timedelta(microseconds=1)),
+                              "campaign_id long, day date, email string, at long, sent boolean, last long")
+    return decided.select("campaign_id", "day", "email", F.timestamp_micros("at").alias("mail_ts"), "sent",
+                          F.timestamp_micros("last").alias("last_sent_ts"))
+
+
+def promo_mail_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which promotion mails go out when no address may get two within seven days, whatever the campaign."""
+    return schedule_mails(earned_mails(spark, base_dir).withColumnRenamed("record_ts", "mail_ts"))

@@ -98,6 +98,29 @@ def test_mailing_list(spark, odd):
     assert len(found) == len(expected) > 0 and {tuple(r)[:3]: tuple(r)[3:] for r in found} == expected
 
 
+def test_mail_schedule(spark, odd):
+    base, _, _ = odd
+    mails = people.earned_mails(spark, base).collect()
+    expected, last = {}, {}
+    for m in sorted(mails, key=lambda m: (m.record_ts, m.campaign_id)):
+        before = last.get(m.email)
+        sent = before is None or m.record_ts - before >= dt.timedelta(days=7)
+        expected[m.campaign_id, m.day, m.email] = (m.record_ts, sent, before)
+        if sent:
+            last[m.email] = m.record_ts
+    found = people.promo_mail_schedule(spark, base).collect()
+    assert len(found) == len(mails) and {tuple(r)[:3]: tuple(r)[3:] for r in found} == expected
+
+
+def test_mails_to_one_address_are_a_week_apart(spark):
+    """Made-up mails: exactly a week later counts, and mails that were not sent do not prolong the wait."""
+    times = [(2, ts(1)), (1, ts(1)), (1, ts(7)), (1, ts(8, 11, 59, 59, 999_999)), (3, ts(8)), (1, ts(14)), (2, ts(16))]
+    mails = spark.createDataFrame([(c, at.date(), "a@x.test", at) for c, at in times], "campaign_id long, day date, email string, mail_ts timestamp")
+    found = people.schedule_mails(mails).where("sent").orderBy("mail_ts").collect()
+    assert [(r.campaign_id, r.mail_ts, r.last_sent_ts) for r in found] == [(1, ts(1), None), (3, ts(8), ts(1)), (2, ts(16), ts(8))]
+    assert people.schedule_mails(mails.limit(0)).count() == 0
+
+
 def test_return_rate(spark, odd):
     base, rows, table = odd
     expected = {}
