@@ -55,9 +55,9 @@ def added_by_repairs(topic: DataFrame, repaired: DataFrame, sku_a: str = DEFAULT
         *rule.GROUP, F.greatest("now_a", "now_b").alias("now_at"),
         F.when(F.col("old_a").isNotNull() & F.col("old_b").isNotNull(), F.greatest("old_a", "old_b")).alias("old_at"))
     accepted = ops.with_day(ops.topic_orders(topic)).select(*PROMO_COLUMNS, F.lit(None).cast("string").alias("repair"))
-    orders = accepted.unionByName(repaired.select(*PROMO_COLUMNS, "repair")).join(done, list(rule.GROUP))
+    orders = accepted.unionByName(repaired.select(*PROMO_COLUMNS, "repair"))
     added = F.col("repair").isNotNull() | F.col("old_at").isNull() | (at < F.col("old_at"))
-    return orders.where((at >= F.col("now_at")) & added).select(*PROMO_COLUMNS, "repair")
+    return rule.matching(orders, done, (at >= F.col("now_at")) & added)
 
 
 def reject_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from promokit.operators import orders as ops
 from promokit.operators import rule
+from promokit.plans import promotion as promotion_plans
+from promokit.plans import publish
 from promokit.plans.promotion import promotion
 from tests import model
 from tests.conftest import order_doc, topic_rows, ts
@@ -128,3 +130,20 @@ def test_running_flags_and_state(spark, all_scenarios):
     r9 = state["R9-c2026-03-02"]
     assert r9.first_a_ts > r9.first_b_ts and r9.qualified_ts == r9.first_a_ts and r9.orders == 3
     assert r9.expires_at == ts(3, 0)
+
+
+# Queries that pass whole orders through the rule.
+WHOLE_ORDERS = [
+    publish.build_output_records,
+]
+
+
+@pytest.mark.parametrize("query", WHOLE_ORDERS)
+def test_orders_are_never_broadcast(spark, tmp_path, query):
+    """Every order here completes a pair of its own, so that the completed pairs outweigh the planner's estimate of the orders."""
+    skus = ["542", "723", "KT-220-RED", "KT-221-BLU"]
+    rows = [(0, i, ts(2), order_doc(f"c{i}", skus, created_at="2026-03-02T10:00:00Z")) for i in range(300)]
+    topic_rows(spark, rows).write.parquet(str(tmp_path / "order_topic.parquet"))
+    result = query(spark, str(tmp_path))
+    assert len(result.collect()) == 300
+    assert "BuildLeft" not in result._jdf.queryExecution().executedPlan().toString()
