@@ -135,6 +135,7 @@ def test_running_flags_and_state(spark, all_scenarios):
 # Queries that pass whole orders through the rule.
 WHOLE_ORDERS = [
     publish.build_output_records,
+    publish.output_records_raw,
 ]
 
 
