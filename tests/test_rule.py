@@ -136,6 +136,7 @@ def test_running_flags_and_state(spark, all_scenarios):
 WHOLE_ORDERS = [
     publish.build_output_records,
     publish.output_records_raw,
+    promotion_plans.promo_first,
 ]
 
 
