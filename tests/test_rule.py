@@ -137,6 +137,7 @@ WHOLE_ORDERS = [
     publish.build_output_records,
     publish.output_records_raw,
     promotion_plans.promo_first,
+    promotion_plans.promo_orders,
 ]
 
 
