@@ -138,6 +138,7 @@ WHOLE_ORDERS = [
     publish.output_records_raw,
     promotion_plans.promo_first,
     promotion_plans.promo_orders,
+    promotion_plans.promo_orders_tz,
 ]
 
 
