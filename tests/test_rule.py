@@ -139,6 +139,7 @@ WHOLE_ORDERS = [
     promotion_plans.promo_first,
     promotion_plans.promo_orders,
     promotion_plans.promo_orders_tz,
+    promotion_plans.promo_single_sku,
 ]
 
 
