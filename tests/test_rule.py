@@ -140,6 +140,7 @@ WHOLE_ORDERS = [
     promotion_plans.promo_orders,
     promotion_plans.promo_orders_tz,
     promotion_plans.promo_single_sku,
+    promotion_plans.promo_event_time,
 ]
 
 
