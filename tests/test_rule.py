@@ -141,6 +141,7 @@ WHOLE_ORDERS = [
     promotion_plans.promo_orders_tz,
     promotion_plans.promo_single_sku,
     promotion_plans.promo_event_time,
+    promotion_plans.promo_missing_key_reject,
 ]
 
 
