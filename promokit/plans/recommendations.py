@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promokit.operators import orders as ops
 from promokit.operators.pairs import sku_pairs
 from promokit.plans.profiles import POOLED_KEYS
-from promokit.sources.tables import durable, read_order_topic
+from promokit.session import shared_dir
+from promokit.sources.tables import durable, landed, read_order_topic
 
 # Scores are compared after rounding, so that the order of additions does not decide a tie.
 SCORE_DECIMALS = 9
+# Baskets whose scores one task adds up in memory; a basket can have a score for every SKU.
+TASK_BASKETS = 1000
 
 
 def likeness(baskets: DataFrame) -> DataFrame:
@@ -38,12 +43,18 @@ def recommend(bought: DataFrame, top: int = 5) -> DataFrame:
     bought. Customers who bought the same products get the same answer, so it
     is worked out once for each different basket.
     """
+    spark = bought.sparkSession
     customers = durable(bought.groupBy("customer_key").agg(F.array_sort(F.collect_set("sku")).alias("skus")))
     baskets = durable(customers.groupBy("skus").agg(F.count("*").alias("customers")))
     baskets = baskets.withColumn("basket", F.monotonically_increasing_id())
     owned = baskets.select("basket", F.explode("skus").alias("sku"))
-    added = owned.join(likeness(baskets), "sku").select("basket", F.col("other").alias("sku"), "likeness")
-    scores = added.unionAll(owned.select("*", F.lit(None).cast("double"))).groupBy("basket", "sku").agg(
+    # A SKU is also listed with itself, without a likeness, to tell what a basket already holds.
+    itself = owned.select("sku", F.col("sku").alias("other"), F.lit(None).cast("double").alias("likeness")).distinct()
+    alike = landed(likeness(baskets).unionAll(itself), shared_dir(spark, "likeness"))
+    # While the likenesses are few enough to be broadcast, a basket's scores are added up where the basket is.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(baskets.count() / TASK_BASKETS))
+    added = owned.repartition(tasks, "basket").join(alike, "sku").select("basket", F.col("other").alias("sku"), "likeness")
+    scores = added.groupBy("basket", "sku").agg(
         F.round(F.sum("likeness"), SCORE_DECIMALS).alias("score"), F.count_if(F.isnull("likeness")).alias("owned"))
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "sku")
     ranked = scores.where("owned = 0 and score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -50,3 +51,10 @@ def test_pairs_do_not_depend_on_blocks(spark):
     groups = spark.createDataFrame([(1, [f"s{i:02}" for i in range(11)]), (2, ["a"]), (3, ["a", "b"])], "id int, skus array<string>")
     found = {block: sorted(tuple(r) for r in sku_pairs(groups, ["id"], block).collect()) for block in (3, 256)}
     assert found[3] == found[256] and len(found[3]) == 56
+
+
+def test_scores_are_added_up_where_the_basket_is(spark):
+    bought = spark.createDataFrame([(f"c{i}", f"s{i * j % 7}") for i in range(20) for j in range(4)], "customer_key string, sku string")
+    result = recommendations.recommend(bought)
+    assert result.collect()
+    assert not re.search(r"hashpartitioning\(basket#\w+, sku#", result._jdf.queryExecution().executedPlan().toString())
