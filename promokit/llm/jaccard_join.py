@@ -21,7 +21,9 @@ To keep groups of near copies from turning into all their pairs, a set is first
 compared only with the one that it shares most signatures with, among the least
 sets of its signatures. Links found so far are merged into components, and only
 sets that share a signature but are still in different components are compared
-further. No link between components is lost, and identical sets are handled as
+further. Of these, a set with so many elements that no other one has that it
+cannot be similar to any set it meets is left out at once, before there are
+pairs. No link between components is lost, and identical sets are handled as
 one.
 
 Defined results: a null text, and one without words, has an empty set and no
@@ -59,6 +61,8 @@ MAX_WORDS = 100_000
 PLACE_ELEMENTS = 1 << 17
 # Partners with which a set is compared at a time.
 PARTNERS = 64
+# Hashes that a worker gathers before it passes them on.
+GATHERED = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -179,7 +183,7 @@ def _features(buckets: int, words: int, similarity: int):
         emitted: set[int] = set()
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            keys, sizes, counts, signs, owners = [], [], [], [], []
+            keys, sizes, counts, signs, owners, payload, gathered = [], [], [], [], [], [], 0
             for text in batch.column("text"):
                 elements = shingle_set(text.as_py(), words)
                 key = xxhash.xxh3_64_intdigest(elements.tobytes())
@@ -193,8 +197,12 @@ def _features(buckets: int, words: int, similarity: int):
                 counts.append(np.minimum(ranges, 127).astype(np.int8))
                 signs.append(signatures(elements, similarity))
                 owners.append(np.full(len(signs[-1]), key, np.uint64))
+                gathered += len(signs[-1])
+                if gathered >= GATHERED:
+                    payload += _by_bucket(signs, owners, buckets)
+                    signs, owners, gathered = [], [], 0
             keys = np.array(keys, np.uint64).view(np.int64)
-            payload = _by_bucket(signs, owners, buckets)
+            payload += _by_bucket(signs, owners, buckets)
             pad = [None] * len(payload)
             yield pa.RecordBatch.from_arrays([
                 pa.array([*(int(k) % buckets for k in keys), *(p[0] for p in payload)], pa.int32()),
@@ -297,6 +305,56 @@ def _elements(words: int):
     return sets
 
 
+def _element_buckets(buckets: int, words: int):
+    """The elements of the texts' sets, packed like signatures; half a hash is enough within a bucket."""
+
+    def packed(sets: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
+        rows = _by_bucket(sets, owners, buckets)
+        halves = [(np.frombuffer(row[1], np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for row in rows]
+        return pa.RecordBatch.from_arrays([pa.array([row[0] for row in rows], pa.int32()), pa.array(halves, pa.binary()),
+                                           pa.array([row[2] for row in rows], pa.binary())], ["bucket", "elements", "members"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, owners, gathered = [], [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                sets.append(shingle_set(text.as_py(), words))
+                owners.append(np.full(len(sets[-1]), xxhash.xxh3_64_intdigest(sets[-1].tobytes()), np.uint64))
+                gathered += len(sets[-1])
+                if gathered >= GATHERED:
+                    yield packed(sets, owners)
+                    sets, owners, gathered = [], [], 0
+        yield packed(sets, owners)
+
+    return rows
+
+
+def _single_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the sets of a bucket, how many of their elements there no other set has."""
+    elements, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for batch in batches:
+        for row in batch.to_pylist():
+            elements.append(np.frombuffer(row["elements"], np.uint32))
+            owners.append(np.frombuffer(row["members"], np.int64))
+    elements, owners = np.concatenate(elements), np.concatenate(owners)
+    order = np.argsort(elements, kind="stable")
+    elements, owners = elements[order], owners[order]
+    starts = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]])[:len(elements)])
+    if len(starts):
+        single = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
+        keys, own = np.unique(owners[starts[single]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(own, pa.int64())], ["set_key", "own"])
+
+
+def _own_elements(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """At least how many elements each of the ``sets`` (set_key, doc_id) has that no other of them has; none if missing."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = by_ids(docs, sets.select("doc_id"), "doc_id", "left_semi").select("text")
+    packed = texts.mapInArrow(_element_buckets(buckets, words), "bucket int, elements binary, members binary")
+    own = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(_single_owners, "set_key long, own long")
+    return own.groupBy("set_key").agg(F.sum("own").alias("own"))
+
+
 def _compared(similarity: int):
     """Links among the pairs of each cell, whose sets come before its pairs."""
 
@@ -368,19 +426,33 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = durable(_verified(docs, near, sets, words, similarity))
     merged = components(links)
 
-    placed = shared.join(merged, F.col("set_key") == F.col("node"), "left").select(
-        "signature", "set_key", F.coalesce("component", "set_key").alias("component"))
+    labelled = sets.join(merged, F.col("set_key") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "set_key")).drop("node")
+    placed = shared.select("signature", "set_key").join(labelled.select("set_key", "component", "size"), "set_key")
     split = (placed.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("set_key")).alias("members")).filter("low != high")
+        F.bit_xor(F.xxhash64("set_key")).alias("members"), F.min("size").alias("least")).filter("low != high")
         # Of the signatures that the very same sets share, one is enough.
-        .groupBy("members", "n").agg(F.min("signature").alias("signature")))
-    placed = placed.join(split.select("signature"), "signature", "left_semi").join(sets.drop("doc_id"), "set_key")
-    left, right = (placed.select("signature", *(F.col(c).alias(f"{n}{s}") for c, n in (
+        .groupBy("members", "n", "least").agg(F.min("signature").alias("signature")))
+    placed = durable(placed.join(split.select("signature", "least"), "signature"))
+    labelled = labelled.join(placed.select("set_key").distinct(), "set_key", "left_semi")
+    own = _own_elements(docs, labelled, words)
+    labelled = durable(labelled.join(own, "set_key", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+                       .drop("own", "doc_id"))
+    # The smallest partner that a set may have leaves it the most elements of its own.
+    partner = F.greatest(100 * F.col("least"), similarity * F.col("size"))
+    placed = placed.join(labelled.select("set_key", "common"), "set_key").filter(
+        100 * (100 + similarity) * F.col("common") >= similarity * (100 * F.col("size") + partner))
+    pivots = placed.groupBy("signature").agg(
+        F.min("set_key").alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
+    met = (placed.join(pivots.filter("low != high").select("signature", "pivot"), "signature")
+           .select("pivot", "set_key").distinct().join(labelled, "set_key"))
+    left, right = (met.select("pivot", *(F.col(c).alias(f"{n}{s}") for c, n in (
         ("set_key", ""), ("component", "component_"), ("size", "size_"), ("counts", "counts_"),
-        ("place", "place_")))) for s in "ab")
+        ("common", "common_"), ("place", "place_")))) for s in "ab")
     apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-    far = left.join(right, "signature").filter(apart & _may_link(similarity)).select("a", "b", _cell()).distinct()
+    enough = F.least("common_a", "common_b") * (100 + similarity) >= similarity * (F.col("size_a") + F.col("size_b"))
+    far = left.join(right, "pivot").filter(apart & enough & _may_link(similarity)).select("a", "b", _cell()).distinct()
     more = _verified(docs, far.join(near.select("a", "b"), ["a", "b"], "left_anti"), sets, words, similarity)
     merged = components(links.union(more))
 
