@@ -1,7 +1,7 @@
 """Find passages of benchmark items in training documents.
 
 Every 13 consecutive words of an item, or the whole of a shorter item, are a
-test phrase. Each batch of documents becomes a shard with an FM-index of its
+test phrase. Some documents at a time become a shard with an FM-index of its
 own, in which all phrases are searched at once. Overlapping occurrences merge
 into spans to remove.
 
@@ -35,6 +35,8 @@ PHRASE_WORDS = 13
 MIN_PERCENT = 5
 # Item words from which a block of items is closed.
 BLOCK_WORDS = 2_000_000
+# Document words from which a shard is closed; a worker holds one shard at a time.
+SHARD_WORDS = 250_000
 
 # ASCII letters in lower case, digits and all other characters' bytes; other ASCII becomes a space.
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -103,6 +105,19 @@ def find_phrases(texts: list[list[bytes]], phrases: Phrases) -> Iterator[tuple[l
         yield list(zip((begins[part] - start).tolist(), (ends[part] - start).tolist())), items[i]
 
 
+def shards(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """The texts' words in shards of bounded size, exceeded by no more than one text."""
+    shard, words = [], 0
+    for text in texts:
+        shard.append(words_of(text))
+        words += len(shard[-1])
+        if words >= SHARD_WORDS:
+            yield shard
+            shard, words = [], 0
+    if shard:
+        yield shard
+
+
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with those that touch or overlap joined."""
     merged: list[tuple[int, int]] = []
@@ -149,13 +164,14 @@ def _search(spark: SparkSession, block: Phrases):
 
     @F.arrow_udf(RESULT_TYPE)
     def passages(texts: pa.Array, before: pa.Array) -> pa.Array:
-        words = [words_of(text.as_py()) for text in texts]
         rows = []
-        for own, (spans, items), old in zip(words, find_phrases(words, shared.value), before.to_pylist()):
-            if old:
+        found = ((len(own), *hits) for shard in shards(text.as_py() for text in texts)
+                 for own, hits in zip(shard, find_phrases(shard, shared.value)))
+        for (n_words, spans, items), old in zip(found, before):
+            if old := old.as_py():
                 spans = merge_spans(spans + [(s["start"], s["stop"]) for s in old["spans"]])
                 items = items.union(old["items"])
-            rows.append({"n_words": len(own), "n_hit": sum(b - a for a, b in spans), "items": sorted(items),
+            rows.append({"n_words": n_words, "n_hit": sum(b - a for a, b in spans), "items": sorted(items),
                          "spans": [{"start": a, "stop": b} for a, b in spans]})
         span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),

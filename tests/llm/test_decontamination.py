@@ -59,6 +59,19 @@ def test_passages_match_a_plain_search(spark, monkeypatch):
             assert sum(s.stop - s.start for s in found.spans) == found.n_hit
 
 
+def test_texts_are_searched_in_shards_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", 100)
+    rng = random.Random(2)
+    items = [(f"item{i}", sentence(rng, 20)) for i in range(5)]
+    texts = [None, "", *(f"{sentence(rng, rng.randrange(60))} {rng.choice(items)[1]}" for _ in range(40)), None]
+    shards = list(decontamination.shards(texts))
+    assert max(sum(map(len, shard)) for shard in shards) < 100 + 80
+    phrases = decontamination.Phrases([(name, decontamination.words_of(text)) for name, text in items], 13)
+    found = [(len(words), sum(b - a for a, b in spans), sorted(names)) for shard in shards
+             for words, (spans, names) in zip(shard, decontamination.find_phrases(shard, phrases))]
+    assert found == [expected(text, items) for text in texts]
+
+
 def test_odd_rows_and_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id string, text string")
     found = decontamination.mark_passages(documents(spark, odd_rows()), nothing)
