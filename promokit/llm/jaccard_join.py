@@ -23,8 +23,11 @@ sets of its signatures. Links found so far are merged into components, and only
 sets that share a signature but are still in different components are compared
 further. Of these, a set with so many elements that no other one has that it
 cannot be similar to any set it meets is left out at once, before there are
-pairs. No link between components is lost, and identical sets are handled as
-one.
+pairs. The others are first compared with a central set each, one with few
+elements of its own: near copies differ least from the text they were made of,
+so that this merges most of their group. Elements that only one set has also
+sharpen the bound for the pairs that remain. No link between components is
+lost, and identical sets are handled as one.
 
 Defined results: a null text, and one without words, has an empty set and no
 links; documents with fewer words than a shingle have their whole word sequence
@@ -63,6 +66,8 @@ PLACE_ELEMENTS = 1 << 17
 PARTNERS = 64
 # Hashes that a worker gathers before it passes them on.
 GATHERED = 1 << 18
+# Elements that are searched together for those that only one set has.
+SEARCHED = 1 << 19
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -264,15 +269,34 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(signs[part].view(np.int64)), pa.array(pivots[part])], names)
 
 
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda s, v: s + v)
+
+
 def _may_link(similarity: int) -> Column:
-    """Whether two sets' sizes and element counts (``_a``, ``_b``) leave the similarity possible."""
-    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, v: s + v)
+    """Whether two sets' sizes, element counts and numbers of uncounted own elements (``_a``, ``_b``) leave the similarity possible."""
+    apart = _total(F.zip_with("counts_a", "counts_b", lambda a, b: F.abs(a - b))) + F.col("own_a") + F.col("own_b")
     return apart * (100 + similarity) <= (F.col("size_a") + F.col("size_b")) * (100 - similarity)
 
 
 def _sides(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return tuple(sets.select(F.col("set_key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in (
-        "size", "counts", "place"))) for side in "ab")
+    return tuple(sets.select(F.col("set_key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in sets.columns
+                                                             if c != "set_key")) for side in "ab")
+
+
+def _nearest(shared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Each set with the one pivot that it shares most signatures with, if they may be similar: (a, b, cell), a < b."""
+    most = (shared.groupBy("set_key", "pivot").agg(F.count("*").alias("n"))
+            .groupBy("set_key").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")))
+    pairs = most.select(F.least("set_key", "pivot").alias("a"), F.greatest("set_key", "pivot").alias("b")).distinct()
+    side_a, side_b = _sides(sets.select("set_key", "size", "counts", "own", "place"))
+    return pairs.join(side_a, "a").join(side_b, "b").filter(_may_link(similarity)).select("a", "b", _cell())
+
+
+def _labelled(sets: DataFrame, merged: DataFrame) -> DataFrame:
+    """``sets`` with the ``component`` that each is in; one without links is its own."""
+    return sets.join(merged, F.col("set_key") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "set_key")).drop("node")
 
 
 def _placed(sets: DataFrame, shared: DataFrame) -> DataFrame:
@@ -329,30 +353,62 @@ def _element_buckets(buckets: int, words: int):
     return rows
 
 
-def _single_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the sets of a bucket, how many of their elements there no other set has."""
-    elements, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+def _single_owners(buckets: int):
+    """Which elements of a bucket only one set has: the set and the hash range of each, packed by set."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        elements, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for batch in batches:
+            for row in batch.to_pylist():
+                elements.append(np.frombuffer(row["elements"], np.uint32))
+                owners.append(np.frombuffer(row["members"], np.int64))
+        elements, owners = np.concatenate(elements), np.concatenate(owners)
+        order = np.argsort(elements, kind="stable")
+        elements, owners = elements[order], owners[order]
+        starts = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]])[:len(elements)])
+        if len(starts):
+            single = starts[np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)]
+            ranges = (elements[single] >> np.uint32(26)).astype(np.uint8)
+            packed = _by_bucket([owners[single].view(np.uint64)], [ranges], buckets)
+            yield pa.RecordBatch.from_arrays([pa.array([row[0] for row in packed], pa.int32()),
+                                              pa.array([row[1] for row in packed], pa.binary()),
+                                              pa.array([row[2] for row in packed], pa.binary())], ["bucket", "members", "ranges"])
+
+    return rows
+
+
+def _own_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the sets of a bucket, how many elements of their own they have in each hash range."""
+    owners, ranges = [np.empty(0, np.int64)], [np.empty(0, np.uint8)]
     for batch in batches:
         for row in batch.to_pylist():
-            elements.append(np.frombuffer(row["elements"], np.uint32))
             owners.append(np.frombuffer(row["members"], np.int64))
-    elements, owners = np.concatenate(elements), np.concatenate(owners)
-    order = np.argsort(elements, kind="stable")
-    elements, owners = elements[order], owners[order]
-    starts = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]])[:len(elements)])
-    if len(starts):
-        single = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
-        keys, own = np.unique(owners[starts[single]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(own, pa.int64())], ["set_key", "own"])
-
-
-def _own_elements(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """At least how many elements each of the ``sets`` (set_key, doc_id) has that no other of them has; none if missing."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranges.append(np.frombuffer(row["ranges"], np.uint8))
+    keys, which = np.unique(np.concatenate(owners), return_inverse=True)
+    counts = np.bincount(which * COUNT_RANGES + np.concatenate(ranges), minlength=len(keys) * COUNT_RANGES)
+    cuts = np.arange(0, len(counts) + 1, COUNT_RANGES, dtype=np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(cuts, pa.array(counts.astype(np.int32)))],
+                                     ["set_key", "alone"])
+
+
+def _with_own(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """``sets`` with elements that no other of them has told apart.
+
+    ``common`` is at most how many elements a set shares with any other.
+    ``own`` elements are no longer in its ``counts``; ranges whose count is cut off keep theirs.
+    """
+    buckets = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // SEARCHED
     texts = by_ids(docs, sets.select("doc_id"), "doc_id", "left_semi").select("text")
     packed = texts.mapInArrow(_element_buckets(buckets, words), "bucket int, elements binary, members binary")
-    own = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(_single_owners, "set_key long, own long")
-    return own.groupBy("set_key").agg(F.sum("own").alias("own"))
+    single = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(
+        _single_owners(buckets), "bucket int, members binary, ranges binary")
+    alone = single.repartitionById(buckets, F.col("bucket")).mapInArrow(_own_counts, "set_key long, alone array<int>")
+    found = sets.join(alone, "set_key", "left").withColumn(
+        "alone", F.coalesce("alone", F.array_repeat(F.lit(0), COUNT_RANGES)))
+    found = found.withColumn("common", F.col("size") - _total(F.col("alone"))).withColumn(
+        "alone", F.zip_with("alone", "counts", lambda own, all_: F.when(all_ < 127, own).otherwise(0)))
+    return found.withColumns({"own": _total(F.col("alone")),
+                              "counts": F.zip_with("counts", "alone", lambda all_, own: all_ - own)}).drop("alone")
 
 
 def _compared(similarity: int):
@@ -415,19 +471,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = durable(features.repartitionById(buckets, F.col("bucket")).mapInArrow(_collisions, COLLISION_SCHEMA))
     documents = found.filter("signature is null").select("doc_id", "set_key", "size")
     sets = (found.filter("counts is not null").groupBy("set_key", "size", "counts")
-            .agg(F.min("doc_id").alias("doc_id")))
+            .agg(F.min("doc_id").alias("doc_id"), F.lit(0).alias("own")))
     shared = found.filter("signature is not null").select("signature", "set_key", "pivot")
     sets = durable(_placed(sets, shared))
 
-    side_a, side_b = _sides(sets)
-    near = (shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("b"), "pivot").agg(F.count("*").alias("n"))
-            .groupBy("b").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("a")))
-    near = near.join(side_a, "a").join(side_b, "b").filter(_may_link(similarity)).select("a", "b", _cell())
+    near = _nearest(shared.filter("set_key != pivot"), sets, similarity)
     links = durable(_verified(docs, near, sets, words, similarity))
-    merged = components(links)
 
-    labelled = sets.join(merged, F.col("set_key") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "set_key")).drop("node")
+    labelled = _labelled(sets, components(links))
     placed = shared.select("signature", "set_key").join(labelled.select("set_key", "component", "size"), "set_key")
     split = (placed.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
@@ -435,30 +486,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # Of the signatures that the very same sets share, one is enough.
         .groupBy("members", "n", "least").agg(F.min("signature").alias("signature")))
     placed = durable(placed.join(split.select("signature", "least"), "signature"))
-    labelled = labelled.join(placed.select("set_key").distinct(), "set_key", "left_semi")
-    own = _own_elements(docs, labelled, words)
-    labelled = durable(labelled.join(own, "set_key", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
-                       .drop("own", "doc_id"))
+    labelled = durable(labelled.join(placed.select("set_key").distinct(), "set_key", "left_semi"))
+    labelled = durable(_with_own(docs, labelled, words).drop("doc_id"))
     # The smallest partner that a set may have leaves it the most elements of its own.
     partner = F.greatest(100 * F.col("least"), similarity * F.col("size"))
-    placed = placed.join(labelled.select("set_key", "common"), "set_key").filter(
-        100 * (100 + similarity) * F.col("common") >= similarity * (100 * F.col("size") + partner))
+    placed = durable(placed.join(labelled.select("set_key", "common"), "set_key").filter(
+        100 * (100 + similarity) * F.col("common") >= similarity * (100 * F.col("size") + partner)))
+
+    central = placed.groupBy("signature").agg(
+        F.min(F.struct(F.col("size") - F.col("common"), "set_key", "component")).alias("central"))
+    central = placed.join(central, "signature").filter("component != central.component").select(
+        "set_key", F.col("central.set_key").alias("pivot"))
+    closer = _verified(docs, _nearest(central, labelled, similarity), sets, words, similarity)
+    links = durable(links.union(closer))
+
+    labelled = durable(_labelled(labelled.drop("component"), components(links)))
+    placed = placed.select("signature", "set_key").join(labelled.select("set_key", "component"), "set_key")
     pivots = placed.groupBy("signature").agg(
         F.min("set_key").alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
     met = (placed.join(pivots.filter("low != high").select("signature", "pivot"), "signature")
            .select("pivot", "set_key").distinct().join(labelled, "set_key"))
-    left, right = (met.select("pivot", *(F.col(c).alias(f"{n}{s}") for c, n in (
-        ("set_key", ""), ("component", "component_"), ("size", "size_"), ("counts", "counts_"),
-        ("common", "common_"), ("place", "place_")))) for s in "ab")
+    left, right = _sides(met)
     apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
     enough = F.least("common_a", "common_b") * (100 + similarity) >= similarity * (F.col("size_a") + F.col("size_b"))
-    far = left.join(right, "pivot").filter(apart & enough & _may_link(similarity)).select("a", "b", _cell()).distinct()
-    more = _verified(docs, far.join(near.select("a", "b"), ["a", "b"], "left_anti"), sets, words, similarity)
-    merged = components(links.union(more))
+    far = left.join(right, F.col("pivot_a") == F.col("pivot_b")).filter(apart & enough & _may_link(similarity))
+    far = far.select("a", "b", _cell()).distinct().join(near.select("a", "b"), ["a", "b"], "left_anti")
+    merged = components(links.union(_verified(docs, far, sets, words, similarity)))
 
-    named = (documents.groupBy("set_key").agg(F.min("doc_id").alias("least"))
-             .join(merged, F.col("set_key") == F.col("node"), "left")
-             .select("set_key", "least", F.coalesce("component", "set_key").alias("component")))
+    named = _labelled(documents.groupBy("set_key").agg(F.min("doc_id").alias("least")), merged)
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.join(smallest, "component").select("set_key", "component_id")
     return documents.join(named, "set_key").select(
