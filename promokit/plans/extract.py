@@ -59,10 +59,13 @@ def extract_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_object(spark: SparkSession, base_dir: str, path: str = "totals") -> DataFrame:
-    """The members of one object of every accepted order as (name, value) rows, values as written."""
-    o = _orders(spark, base_dir)
-    m = o.select("topic_partition", "record_offset", exact.members_exact(F.col("payload"), path).alias("m"))
-    return m.select("topic_partition", "record_offset", F.explode("m").alias("name", "value"))
+    """The members of one object of every accepted order as (name, value) rows, values as written.
+
+    The members are exploded where they are read: exploding a column of them
+    lets the optimizer add a filter that reads every payload a second time.
+    """
+    members = exact.members_exact(F.col("payload"), path)
+    return _orders(spark, base_dir).select("topic_partition", "record_offset", F.explode(members).alias("name", "value"))
 
 
 def order_fields(spark: SparkSession, base_dir: str,

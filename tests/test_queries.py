@@ -99,6 +99,12 @@ def test_single_path_laws(spark, data_dir):
     assert all(r.lines_est > 0 for r in top)
 
 
+def test_members_are_read_once(spark, data_dir):
+    """Reading a payload's members is the costly step, so no filter may repeat it."""
+    members = extract.extract_object(spark, f"{data_dir}/sf0.001")
+    assert members._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_campaign_funnel_matches_single_funnel(spark, data_dir):
     base = f"{data_dir}/odd"
     one = campaigns.campaign_pair_funnel(spark, base).where(F.col("campaign_id") == 1).select("day", "a_only", "b_only", "both")
